@@ -8,8 +8,6 @@ quarantined always equals the input.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,30 +99,29 @@ def clean_adverse_events(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return split_adverse_events(raw, as_of)[0]
 
 
-def normalise_literal(value: str) -> str:
-    """Python twin of ``normalise_term`` for literal vocabulary values."""
-    return re.sub(r"[^a-z0-9]+", "_", value.strip().lower())
-
-
-def canonical_lookup(col: Column, canon: list[str], aliases: dict[str, str]) -> Column:
-    """Map a free-form value to a canonical one by normalised spelling, then alias; else null."""
-    pairs = {normalise_literal(v): v for v in canon}
-    for alias, value in aliases.items():
-        pairs.setdefault(alias, value)
-    lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-    return F.try_element_at(lookup, normalise_term(col))
+def _lookup(key: Column, pairs: dict[str, str]) -> Column:
+    table = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
+    return F.try_element_at(table, key)
 
 
 def canonical_country(col: Column | str) -> Column:
-    """Stored country code of a free-form country spelling, or null."""
+    """Stored country code of a country spelling, or null.
+
+    The value is trimmed and compared case-insensitively with spaces read as
+    underscores; ``United States`` and ``United Kingdom`` map to US and UK.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return canonical_lookup(c, COUNTRIES, COUNTRY_ALIASES)
+    pairs = {code.lower(): code for code in COUNTRIES}
+    pairs.update({alias: code for alias, code in COUNTRY_ALIASES.items()})
+    return _lookup(F.replace(F.lower(F.trim(c)), F.lit(" "), F.lit("_")), pairs)
 
 
 def canonical_gender(col: Column | str) -> Column:
-    """M or F for m/male/f/female in any case, else null."""
+    """M or F for m/male/f/female in any case with surrounding blanks, else null."""
     c = F.col(col) if isinstance(col, str) else col
-    return canonical_lookup(c, GENDERS, GENDER_ALIASES)
+    pairs = {code.lower(): code for code in GENDERS}
+    pairs.update(GENDER_ALIASES)
+    return _lookup(F.lower(F.trim(c)), pairs)
 
 
 def clean_patients(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns.
+"""Independent SQL (DuckDB dialect) stating what each report returns.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names.  Tests run them in DuckDB and compare the results
@@ -266,12 +266,15 @@ cp AS (SELECT patient_id, age,
          CASE lower(trim(gender)) WHEN 'm' THEN 'M' WHEN 'male' THEN 'M' WHEN 'f' THEN 'F'
               WHEN 'female' THEN 'F' END AS gender,
          CASE WHEN weight_kg > 0 THEN weight_kg END AS weight_kg,
-         CASE regexp_replace(lower(trim(country)), '[^a-z0-9]+', '_', 'g')
+         CASE replace(lower(trim(country)), ' ', '_')
               WHEN 'us' THEN 'US' WHEN 'united_states' THEN 'US' WHEN 'uk' THEN 'UK'
               WHEN 'united_kingdom' THEN 'UK' WHEN 'germany' THEN 'Germany' WHEN 'france' THEN 'France'
               WHEN 'japan' THEN 'Japan' WHEN 'india' THEN 'India' WHEN 'brazil' THEN 'Brazil'
               WHEN 'canada' THEN 'Canada' WHEN 'australia' THEN 'Australia'
-              WHEN 'south_korea' THEN 'South_Korea' END AS country
+              WHEN 'south_korea' THEN 'South_Korea' END AS country,
+         CASE WHEN regexp_full_match(enrollment_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                   AND CAST(try_strptime(enrollment_date, '%Y-%m-%d') AS DATE) <= {AS_OF_SQL}
+              THEN CAST(try_strptime(enrollment_date, '%Y-%m-%d') AS DATE) END AS enrollment_date
        FROM patients)"""
 
 DEMOGRAPHIC_RISK = f"""
@@ -329,7 +332,117 @@ SELECT g.*, overall.r AS overall_rate_pct,
        CASE WHEN overall.r <> 0 THEN g.serious_rate_pct / overall.r END AS rate_ratio
 FROM g, overall"""
 
+CLEAN_ADVERSE_EVENTS = f"""
+WITH {CLEAN_EVENTS}
+SELECT * FROM ae"""
+
+CLEAN_PATIENTS = f"""
+WITH {_CLEAN_PATIENTS}
+SELECT * FROM cp"""
+
+CLEAN_CONDITIONS = f"""
+WITH {_CLEAN_CONDITIONS}
+SELECT * FROM cc"""
+
+CLEAN_PRESCRIPTIONS = """
+WITH rv AS (SELECT *, row_number() OVER () AS pos FROM prescriptions),
+r0 AS (SELECT rx_id, patient_id, drug_id, drug_name,
+              CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN CAST(try_strptime(start_date, '%Y-%m-%d') AS DATE) END AS start_date,
+              CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                   THEN CAST(try_strptime(end_date, '%Y-%m-%d') AS DATE) END AS end_date,
+              dosage_mg, frequency, pos FROM rv)
+SELECT rx_id, patient_id, drug_id, drug_name, start_date, end_date, dosage_mg, frequency FROM (
+  SELECT *, row_number() OVER (PARTITION BY rx_id ORDER BY pos) AS rn FROM r0
+  WHERE dosage_mg > 0 AND start_date IS NOT NULL AND end_date IS NOT NULL AND end_date >= start_date)
+WHERE rn = 1"""
+
+DIRTY_EVENT_AUDIT = f"""
+WITH t AS (SELECT count(*) AS total_rows,
+                  count(*) FILTER (WHERE severity IS NULL) AS null_severity,
+                  count(*) FILTER (WHERE regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                   AND CAST(try_strptime(event_date, '%Y-%m-%d') AS DATE) > {AS_OF_SQL})
+                    AS future_event_date,
+                  count(*) FILTER (WHERE days_to_onset < 0) AS negative_onset
+           FROM adverse_events),
+l AS (SELECT 'null_severity' AS check_name, null_severity AS bad_rows, total_rows FROM t
+      UNION ALL SELECT 'future_event_date', future_event_date, total_rows FROM t
+      UNION ALL SELECT 'negative_onset', negative_onset, total_rows FROM t)
+SELECT check_name, CAST(bad_rows AS BIGINT) AS bad_rows, CAST(total_rows AS BIGINT) AS total_rows,
+       {_ratio('bad_rows', 'total_rows', 2, 100)} AS pct_bad
+FROM l"""
+
+APPLY_EXPECTATIONS = f"""
+WITH j AS (
+  SELECT event_id, received_at, lower(trim(severity)) AS sev, trim(event_type) AS et,
+         patient_id, drug_id, outcome, reporter_type, days_to_onset,
+         coalesce(lower(trim(severity)) <> '', false) AS severity_present,
+         coalesce(trim(event_type) <> '', false) AS event_type_present,
+         CASE WHEN regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(event_date, '%Y-%m-%d') AS DATE) END AS d,
+         row_number() OVER () AS pos
+  FROM adverse_events),
+f AS (SELECT *, d IS NOT NULL AS valid_date, coalesce(d <= {AS_OF_SQL}, false) AS not_future,
+             coalesce(days_to_onset >= 0, false) AS onset_non_negative FROM j),
+p AS (SELECT *, severity_present AND event_type_present AND valid_date AND not_future
+                AND onset_non_negative AS passes FROM f),
+w AS (SELECT event_id, received_at AS w_at, pos AS w_pos FROM (
+        SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, patient_id, drug_id, et, sev,
+                                     outcome, reporter_type, days_to_onset, pos) AS rn
+        FROM p WHERE passes) WHERE rn = 1),
+judged AS (
+  SELECT p.*, (w.w_pos IS NULL OR CASE WHEN passes THEN p.pos = w.w_pos
+                                       ELSE p.received_at < w.w_at OR (p.received_at = w.w_at AND p.pos < w.w_pos)
+                                  END) AS first_of_id
+  FROM p LEFT JOIN w USING (event_id)),
+k AS (SELECT count(*) FILTER (WHERE severity_present AND event_type_present AND valid_date AND not_future
+                              AND onset_non_negative AND first_of_id) AS kept FROM judged),
+l AS (SELECT 'severity_present' AS rule_name, count(*) FILTER (WHERE NOT severity_present) AS n FROM judged
+      UNION ALL SELECT 'event_type_present', count(*) FILTER (WHERE NOT event_type_present) FROM judged
+      UNION ALL SELECT 'valid_date', count(*) FILTER (WHERE NOT valid_date) FROM judged
+      UNION ALL SELECT 'not_future', count(*) FILTER (WHERE NOT not_future) FROM judged
+      UNION ALL SELECT 'onset_non_negative', count(*) FILTER (WHERE NOT onset_non_negative) FROM judged
+      UNION ALL SELECT 'first_of_id', count(*) FILTER (WHERE NOT first_of_id) FROM judged)
+SELECT rule_name, CAST(n AS BIGINT) AS failed_rows, CAST(kept AS BIGINT) AS kept_rows FROM l, k"""
+
+
+def _link_sql(child: str, ccol: str, parent: str, pcol: str) -> str:
+    return f"""
+SELECT '{child}.{ccol}' AS child, '{parent}.{pcol}' AS parent,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS child_rows,
+       CAST(count(c.v) AS BIGINT) AS child_distinct,
+       CAST(count(p.v) AS BIGINT) AS parent_distinct,
+       CAST(coalesce(sum(c.n) FILTER (WHERE p.v IS NULL), 0) AS BIGINT) AS orphan_rows,
+       CAST(coalesce(max(c.n) FILTER (WHERE p.v IS NOT NULL), 0) AS BIGINT) AS max_children_per_parent,
+       coalesce(max(p.n) <= 1, true) AS parent_unique
+FROM (SELECT {ccol} AS v, count(*) AS n FROM {child} WHERE {ccol} IS NOT NULL GROUP BY 1) c
+FULL JOIN (SELECT {pcol} AS v, count(*) AS n FROM {parent} WHERE {pcol} IS NOT NULL GROUP BY 1) p
+  ON c.v = p.v"""
+
+
+DISCOVER_RELATIONSHIPS = "\nUNION ALL".join(_link_sql(*link) for link in [
+    ("adverse_events", "patient_id", "patients", "patient_id"),
+    ("conditions", "patient_id", "patients", "patient_id"),
+    ("prescriptions", "patient_id", "patients", "patient_id"),
+    ("adverse_events", "drug_id", "drugs", "drug_id"),
+    ("prescriptions", "drug_id", "drugs", "drug_id"),
+    ("adverse_events", "drug_name", "drugs", "drug_name"),
+    ("prescriptions", "drug_name", "drugs", "drug_name"),
+])
+
+TABLE_COUNTS = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count, CAST(NULL AS VARCHAR) AS error FROM {t}"
+    for t in ["patients", "drugs", "adverse_events", "conditions", "prescriptions"])
+
 REPORT_SQL = {
+    "clean_adverse_events": CLEAN_ADVERSE_EVENTS,
+    "clean_patients": CLEAN_PATIENTS,
+    "clean_conditions": CLEAN_CONDITIONS,
+    "clean_prescriptions": CLEAN_PRESCRIPTIONS,
+    "dirty_event_audit": DIRTY_EVENT_AUDIT,
+    "apply_expectations": APPLY_EXPECTATIONS,
+    "discover_relationships": DISCOVER_RELATIONSHIPS,
+    "table_counts": TABLE_COUNTS,
     "top_serious_rate_drugs": TOP_SERIOUS_RATE_DRUGS,
     "drug_safety_summary": DRUG_SAFETY_SUMMARY,
     "drug_measures": DRUG_MEASURES,
