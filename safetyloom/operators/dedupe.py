@@ -29,3 +29,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     winners = df.groupBy(*keys).agg(F.min(packed).alias(_PACK))
     return winners.select(*[F.col(c) if c in keys else F.col(f"{_PACK}.{c}").alias(c)
                             for c in df.columns])
+
+
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row with the largest ``order`` tuple (pre-aggregated like ``keep_first``)."""
+    keys, order = list(keys), list(order)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    winners = df.groupBy(*keys).agg(F.max(packed).alias(_PACK))
+    return winners.select(*[F.col(c) if c in keys else F.col(f"{_PACK}.{c}").alias(c)
+                            for c in df.columns])
