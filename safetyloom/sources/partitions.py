@@ -1,0 +1,50 @@
+"""Replacing whole partitions of a Parquet table: the upsert used by incremental jobs.
+
+A job computes the complete new content of the partitions it touched, stages
+it, and swaps those partitions in with dynamic partition overwrite; other
+partitions are left alone.  A touched partition that ends up empty receives
+one marker row (all data columns null) so the overwrite still replaces it;
+``read_rows`` drops markers.  Rewriting a partition from its computed
+content is idempotent, so a replayed micro-batch yields the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MARKER_COL = "_marker"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def read_rows(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table's data rows (markers dropped), or None if it does not exist yet."""
+    if not table_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    return df.filter(~F.col(MARKER_COL)).drop(MARKER_COL)
+
+
+def replace_partitions(spark: SparkSession, path: str, content: DataFrame, part_col: str,
+                       touched: DataFrame, stage: str) -> None:
+    """Make the partitions listed in ``touched`` (one column ``part_col``) hold exactly ``content``.
+
+    ``content`` must only hold rows of touched partitions.  It is written to
+    ``stage`` first, because a job may not overwrite files it is reading.
+    """
+    data_cols = [c for c in content.columns if c != part_col]
+    rows = content.withColumn(MARKER_COL, F.lit(False))
+    filled = content.select(part_col).distinct()
+    empty = touched.select(part_col).distinct().join(filled, part_col, "left_anti")
+    markers = empty.select(*[F.lit(None).cast(content.schema[c].dataType).alias(c) for c in data_cols],
+                           part_col, F.lit(True).alias(MARKER_COL))
+    staged = rows.select(*data_cols, part_col, MARKER_COL).unionByName(markers)
+    staged.write.mode("overwrite").parquet(stage)
+    (spark.read.parquet(stage).repartition(part_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))
