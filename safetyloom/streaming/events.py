@@ -97,6 +97,15 @@ def high_risk_patients(silver: DataFrame) -> DataFrame:
 
 GOLD_TABLES = ("gold_daily_severity", "gold_daily_drug_rates", "gold_high_risk_patients")
 
+# Silver and gold tables are partitioned by event month: a batch rewrites the
+# months its reports fall in (late reports touch a few old months), and a
+# month-sized partition keeps files large where a day-sized one would not.
+PART = "event_month"
+
+
+def _with_part(df: DataFrame) -> DataFrame:
+    return df.withColumn(PART, F.trunc("event_date", "month"))
+
 
 @dataclass
 class EventPipeline:
@@ -115,7 +124,8 @@ class EventPipeline:
     def _enrich(self, events: DataFrame) -> DataFrame:
         pts = self.patients.select("patient_id", "age", "gender", "country")
         drugs = self.drugs.select("drug_id", "drug_class")
-        return events.join(pts, "patient_id", "left").join(drugs, "drug_id", "left").select(*SILVER_COLUMNS)
+        enriched = events.join(pts, "patient_id", "left").join(drugs, "drug_id", "left")
+        return _with_part(enriched.select(*SILVER_COLUMNS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tagged = tag_adverse_events(batch, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
@@ -135,30 +145,30 @@ class EventPipeline:
         current = read_rows(self.spark, silver_path)
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         if current is None:
-            touched = fresh.select("event_date").distinct()
+            touched = fresh.select(PART).distinct()
             content = fresh
         else:
             prior = current.join(fresh.select("event_id"), "event_id", "left_semi")
-            touched = fresh.select("event_date").union(prior.select("event_date")).distinct()
-            # One row per calendar day: bounded by the span of event dates, not by the data.
-            in_touched = current.join(F.broadcast(touched), "event_date", "left_semi")
+            touched = fresh.select(PART).union(prior.select(PART)).distinct()
+            # One row per calendar month: bounded by the span of event dates, not by the data.
+            in_touched = current.join(F.broadcast(touched), PART, "left_semi")
             content = keep_first(in_touched.unionByName(fresh), ["event_id"], EVENT_WINNER_ORDER)
         touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
         stage = f"{self.path('_stage')}/batch={batch_id}"
-        replace_partitions(self.spark, silver_path, content, "event_date", touched, f"{stage}/silver")
+        replace_partitions(self.spark, silver_path, content, PART, touched, f"{stage}/silver")
         fresh.unpersist()
         written = read_rows(self.spark, silver_path)
         if written is None:
             touched.unpersist()
             return
-        silver = written.join(F.broadcast(touched), "event_date", "left_semi")
+        silver = written.join(F.broadcast(touched), PART, "left_semi")
         gold = {
             "gold_daily_severity": daily_severity(silver),
             "gold_daily_drug_rates": daily_drug_rates(silver, self.rx_deltas),
             "gold_high_risk_patients": high_risk_patients(silver),
         }
         for name, frame in gold.items():
-            replace_partitions(self.spark, self.path(name), frame, "event_date", touched, f"{stage}/{name}")
+            replace_partitions(self.spark, self.path(name), _with_part(frame), PART, touched, f"{stage}/{name}")
         touched.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
