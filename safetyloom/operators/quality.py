@@ -159,3 +159,26 @@ def discover_relationships(links: list[tuple[str, DataFrame, str, str, DataFrame
         row = row.select(F.lit(child_label).alias("child"), F.lit(parent_label).alias("parent"), "*")
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def late_report_audit(first_arrivals: DataFrame, max_delay_days: int = 30) -> DataFrame:
+    """Per vendor and arrival month, the reports that reached us more than ``max_delay_days`` after the event.
+
+    Input is one row per report (its first arrival).  The delay is whole
+    calendar days from the event date to the arrival date; a report without
+    a valid ISO event date counts in ``reports`` but not in
+    ``dated_reports``.  ``late_pct`` is the late share of dated reports in
+    percent, two decimals rounded half up.  A single aggregation, combined
+    map-side, so a vendor sending a third of the feed costs no more than its
+    share of the scan.
+    """
+    arrival = F.to_date("received_at")
+    rows = first_arrivals.select("vendor", F.trunc(arrival, "month").alias("arrival_month"),
+                                 F.datediff(arrival, strict_date("event_date")).alias("delay"))
+    return (rows.groupBy("vendor", "arrival_month")
+            .agg(F.count(F.lit(1)).alias("reports"), F.count("delay").alias("dated_reports"),
+                 _count_if(F.col("delay") > max_delay_days).alias("late_reports"),
+                 F.max("delay").alias("max_delay_days"))
+            .select("vendor", "arrival_month", "reports", "dated_reports", "late_reports",
+                    half_up_ratio("late_reports", "dated_reports", 2, 100).alias("late_pct"),
+                    "max_delay_days"))

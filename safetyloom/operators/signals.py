@@ -7,6 +7,8 @@ plus joins of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _count_if(cond) -> F.Column:
 
 
 def safety_signals(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
-                   min_chi_square: float = 4.0) -> DataFrame:
+                   min_chi_square: float = 4.0, by: Sequence[str] = ()) -> DataFrame:
     """Disproportionality of every (drug, event type) pair by proportional reporting ratio.
 
     With ``a`` reports of the pair, ``b`` other reports of the drug, ``c``
@@ -26,14 +28,17 @@ def safety_signals(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
     PRR = (a/(a+b)) / (c/(c+d)) and Pearson's chi-square without continuity
     correction.  A pair is a signal when a >= ``min_cases``, PRR >= ``min_prr``
     and chi-square >= ``min_chi_square`` (Evans, Waller and Davis, 2001).
+    With ``by`` columns (a period, a country) every group gets its own
+    two-by-two tables, counted within the group.
     """
-    pairs = events.groupBy("drug_name", "event_type").agg(F.count(F.lit(1)).alias("a"))
-    by_drug = pairs.groupBy("drug_name").agg(F.sum("a").alias("drug_n"))
-    by_type = pairs.groupBy("event_type").agg(F.sum("a").alias("type_n"))
-    # by_drug has one row per drug, so the grand total is a window over a
-    # table the size of the drug dimension.
-    by_drug = by_drug.withColumn("total_n", F.sum("drug_n").over(Window.partitionBy()))
-    t = pairs.join(by_drug, "drug_name").join(by_type, "event_type")
+    by = list(by)
+    pairs = events.groupBy(*by, "drug_name", "event_type").agg(F.count(F.lit(1)).alias("a"))
+    by_drug = pairs.groupBy(*by, "drug_name").agg(F.sum("a").alias("drug_n"))
+    by_type = pairs.groupBy(*by, "event_type").agg(F.sum("a").alias("type_n"))
+    # by_drug has one row per drug (and group), so the total is a window over
+    # a table the size of the drug dimension.
+    by_drug = by_drug.withColumn("total_n", F.sum("drug_n").over(Window.partitionBy(*by)))
+    t = pairs.join(by_drug, [*by, "drug_name"]).join(by_type, [*by, "event_type"])
     a, n = F.col("a").cast("double"), F.col("total_n").cast("double")
     b = (F.col("drug_n") - F.col("a")).cast("double")
     c = (F.col("type_n") - F.col("a")).cast("double")
@@ -41,13 +46,28 @@ def safety_signals(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
     prr = F.when(c > 0, (a / (a + b)) / (c / (c + d)))
     denom = (a + b) * (c + d) * (a + c) * (b + d)
     chi = F.when(denom != 0, n * F.pow(a * d - b * c, 2) / denom)
-    out = t.select("drug_name", "event_type", F.col("a").cast("long").alias("a"),
+    out = t.select(*by, "drug_name", "event_type", F.col("a").cast("long").alias("a"),
                    b.cast("long").alias("b"), c.cast("long").alias("c"), d.cast("long").alias("d"),
                    prr.alias("prr"), chi.alias("chi_square"))
     flag = ((F.col("a") >= min_cases) & (F.col("prr") >= min_prr) & (F.col("chi_square") >= min_chi_square))
     return out.withColumn("is_signal", F.coalesce(flag, F.lit(False)))
 
 
+def signal_trend(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
+                 min_chi_square: float = 4.0) -> DataFrame:
+    """Quarterly disproportionality of every (drug, event type) pair, marking the quarter a signal first appears.
+
+    Each calendar quarter of event dates is its own set of two-by-two tables
+    (see ``safety_signals``).  ``new_signal`` is true in the earliest quarter
+    in which the pair is a signal; the window behind it holds one row per
+    quarter of one pair.
+    """
+    quarterly = events.withColumn("quarter", F.trunc("event_date", "quarter"))
+    per_quarter = safety_signals(quarterly, min_cases, min_prr, min_chi_square, by=["quarter"])
+    first = F.min(F.when(F.col("is_signal"), F.col("quarter"))).over(Window.partitionBy("drug_name", "event_type"))
+    return per_quarter.withColumn("new_signal", F.coalesce(F.col("quarter") == first, F.lit(False)))
+
+
 def event_rate_per_prescription(events: DataFrame, prescriptions: DataFrame, drugs: DataFrame) -> DataFrame:
     """Events per prescription for every drug, flagging high-rate, high-volume drugs.
 

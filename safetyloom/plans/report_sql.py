@@ -237,6 +237,27 @@ SELECT drug_name, event_type, CAST(a AS BIGINT) a, CAST(b AS BIGINT) b, CAST(c A
                 AND c > 0, false) AS is_signal
 FROM q"""
 
+SIGNAL_TREND = f"""
+WITH {CLEAN_EVENTS},
+p AS (SELECT CAST(date_trunc('quarter', event_date) AS DATE) AS quarter, drug_name, event_type, count(*) AS a
+      FROM ae GROUP BY ALL),
+m AS (SELECT p.*, sum(a) OVER (PARTITION BY quarter, drug_name) - a AS b,
+             sum(a) OVER (PARTITION BY quarter, event_type) - a AS c, sum(a) OVER (PARTITION BY quarter) AS n FROM p),
+q AS (SELECT quarter, drug_name, event_type, CAST(a AS DOUBLE) a, CAST(b AS DOUBLE) b, CAST(c AS DOUBLE) c,
+             CAST(n - a - b - c AS DOUBLE) d, CAST(n AS DOUBLE) n FROM m),
+s AS (SELECT quarter, drug_name, event_type, CAST(a AS BIGINT) a, CAST(b AS BIGINT) b, CAST(c AS BIGINT) c,
+             CAST(d AS BIGINT) d,
+             CASE WHEN c > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr,
+             CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) <> 0
+                  THEN n * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi_square,
+             coalesce(a >= 3 AND (a / (a + b)) / (c / (c + d)) >= 2
+                      AND n * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)) >= 4
+                      AND c > 0, false) AS is_signal
+      FROM q)
+SELECT *, coalesce(quarter = min(CASE WHEN is_signal THEN quarter END) OVER (PARTITION BY drug_name, event_type),
+                   false) AS new_signal
+FROM s"""
+
 EVENT_RATE_PER_PRESCRIPTION = f"""
 WITH {CLEAN_EVENTS},
 rxv AS (SELECT *, row_number() OVER () AS pos FROM prescriptions),
@@ -470,6 +491,7 @@ REPORT_SQL = {
     "risk_segment_summary": RISK_SEGMENT_SUMMARY,
     "categorical_values": CATEGORICAL_VALUES,
     "safety_signals": SAFETY_SIGNALS,
+    "signal_trend": SIGNAL_TREND,
     "event_rate_per_prescription": EVENT_RATE_PER_PRESCRIPTION,
     "top_drugs_by_event_rate": TOP_DRUGS_BY_EVENT_RATE,
     "demographic_risk": DEMOGRAPHIC_RISK,

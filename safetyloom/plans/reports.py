@@ -146,6 +146,11 @@ def safety_signals(spark: SparkSession, root: str) -> DataFrame:
     return SG.safety_signals(clean_events(spark, root))
 
 
+def signal_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Proportional reporting ratio of every drug and event-type pair per quarter, with the quarter it first signals."""
+    return SG.signal_trend(clean_events(spark, root))
+
+
 def event_rate_per_prescription(spark: SparkSession, root: str) -> DataFrame:
     """Events per cleaned prescription for each drug."""
     return SG.event_rate_per_prescription(clean_events(spark, root), clean_prescriptions(spark, root),

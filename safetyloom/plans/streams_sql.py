@@ -59,10 +59,30 @@ SELECT night, CAST(count(*) AS BIGINT) AS backlog,
        max(epoch_us(release_at) - epoch_us(received_at)) / 60000000.0 > 7 * 1440 AS over_retention
 FROM r GROUP BY night"""
 
+LATE_REPORT_AUDIT = """
+WITH v AS (SELECT ingest_id, vendor, received_at, payload FROM vendor_reports
+           WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+f AS (SELECT vendor, received_at, payload->>'event_date' AS event_date,
+             row_number() OVER (PARTITION BY payload->>'report_ref' ORDER BY received_at, ingest_id) AS rn
+      FROM v WHERE payload->>'report_ref' IS NOT NULL),
+d AS (SELECT vendor, CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS arrival_month,
+             CAST(received_at AS DATE)
+               - CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN CAST(try_strptime(event_date, '%Y-%m-%d') AS DATE) END AS delay
+      FROM f WHERE rn = 1)
+SELECT vendor, arrival_month, CAST(count(*) AS BIGINT) AS reports, CAST(count(delay) AS BIGINT) AS dated_reports,
+       CAST(count(*) FILTER (WHERE delay > 30) AS BIGINT) AS late_reports,
+       CASE WHEN count(delay) > 0
+            THEN CAST((2 * 10000 * count(*) FILTER (WHERE delay > 30) + count(delay)) // (2 * count(delay))
+                      AS DOUBLE) / 100 END AS late_pct,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM d GROUP BY vendor, arrival_month"""
+
 STREAMS_SQL = {
     "silver_events": SILVER_EVENTS,
     "gold_daily_severity": GOLD_DAILY_SEVERITY,
     "gold_daily_drug_rates": GOLD_DAILY_DRUG_RATES,
     "gold_high_risk_patients": GOLD_HIGH_RISK_PATIENTS,
     "blackout_backlog": BLACKOUT_BACKLOG,
+    "late_report_audit": LATE_REPORT_AUDIT,
 }

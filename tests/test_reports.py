@@ -36,6 +36,7 @@ JOBS = {
     "risk_segment_summary": reports.risk_segment_summary,
     "categorical_values": reports.categorical_values,
     "safety_signals": reports.safety_signals,
+    "signal_trend": reports.signal_trend,
     "event_rate_per_prescription": reports.event_rate_per_prescription,
     "top_drugs_by_event_rate": reports.top_drugs_by_event_rate,
     "demographic_risk": reports.demographic_risk,

@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from safetyloom.operators.quality import late_report_audit
 from safetyloom.plans import marts, streams
 from safetyloom.plans.streams_sql import STREAMS_SQL
 from safetyloom.streaming import hours as H
@@ -171,3 +172,23 @@ def test_operating_hours_run_catches_up(spark, data_dir, tmp_path):
     parsed = streams.ingest_vendor_reports(spark, root, str(tmp_path / "p"))
     assert out.count() == parsed.count()
     assert out.filter(F.col("process_at") < F.col("received_at")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_late_report_audit_matches_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(streams.late_report_audit(spark, root), root, STREAMS_SQL["late_report_audit"])
+
+
+def test_late_report_audit_counts_first_arrivals(spark):
+    # Made-up vendor payloads for the test: a late report, its later redelivery, an undated one, an on-time one.
+    rows = [(1, "src_01", dt.datetime(2025, 3, 10, 8), '{"report_ref":"A","event_date":"2025-01-05"}'),
+            (2, "src_02", dt.datetime(2025, 4, 2, 9), '{"report_ref":"A","event_date":"2025-01-05"}'),
+            (3, "src_01", dt.datetime(2025, 3, 20, 23), '{"report_ref":"B","event_date":"2025-3-01"}'),
+            (4, "src_01", dt.datetime(2025, 3, 31, 12), '{"report_ref":"C","event_date":"2025-03-01"}'),
+            (5, "src_01", dt.datetime(2025, 3, 31, 12), '{"report_ref":"D","event_date":"2025-02-28"}')]
+    df = spark.createDataFrame(rows, "ingest_id bigint, vendor string, received_at timestamp, payload string")
+    parsed, _ = V.parse_vendor_reports(df)
+    got = [r.asDict() for r in late_report_audit(V.first_arrivals(parsed)).collect()]
+    assert got == [{"vendor": "src_01", "arrival_month": dt.date(2025, 3, 1), "reports": 4, "dated_reports": 3,
+                    "late_reports": 2, "late_pct": 66.67, "max_delay_days": 64}]
