@@ -290,3 +290,8 @@ def categorical_values(events: DataFrame, drugs: DataFrame, patients: DataFrame)
     countries = patients.select(F.lit("country").alias("column_name"), F.col("country").alias("value"))
     union = coded.unionByName(classes.distinct()).unionByName(countries.distinct())
     return union.filter(F.col("value").isNotNull()).distinct().orderBy("column_name", "value")
+
+
+def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows: by ``order`` when given (a top-n sort, no global sort), else any ``n`` rows."""
+    return (df.orderBy(*order) if order else df).limit(n)

@@ -17,7 +17,7 @@ from safetyloom.operators import cleaning, quality
 from safetyloom.operators import reports as R
 from safetyloom.plans.inputs import clean_events, raw
 from safetyloom.session import new_run_dir, work_root
-from safetyloom.sources.tables import RAW_TABLES, SCHEMAS, read_table, table_path
+from safetyloom.sources.tables import RAW_TABLES, SCHEMAS, load_table, read_table, table_path
 from safetyloom.sources.writer import register_table, write_and_read, write_parquet
 
 MART_DATABASE = "safety_marts"
@@ -161,7 +161,7 @@ def publish_safety_tables(spark: SparkSession, root: str, target: str | None = N
             path = f"{target}/{name}"
             write_parquet(df, path)
             register_table(spark, database, name, path)
-            back = spark.table(f"{database}.{name}")
+            back = load_table(spark, database, name)
             rows.append((name, int(back.count()), len(back.columns), None))
         except Exception as exc:
             rows.append((name, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
@@ -209,7 +209,7 @@ def refresh_safety_marts(spark: SparkSession, root: str, as_of: str = AS_OF,
               "conditions_cleaned": conditions, "prescriptions_cleaned": rx, "drug_safety_summary": None}
     rows = []
     for name in tables:
-        n = spark.table(f"{database}.{name}").count()
+        n = load_table(spark, database, name).count()
         src = inputs[name]
         rows.append((name, int(n), int(src.count()) - int(n) if src is not None else 0))
     return spark.createDataFrame(rows, REFRESH_SCHEMA)

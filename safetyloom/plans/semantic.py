@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from safetyloom.operators import joins as J
+from safetyloom.operators import reports as R
 from safetyloom.operators import semantic as SEM
 from safetyloom.plans import reports
 from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw
@@ -42,17 +44,26 @@ SURFACE_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructFi
 
 
 def sql_views(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The views of the SQL surface: cleaned and stored tables and their many-to-one relationships."""
+    events, patients, drugs = clean_events(spark, root), clean_patients(spark, root), raw(spark, root, "drugs")
+    prescriptions, conditions = clean_prescriptions(spark, root), clean_conditions(spark, root)
     return {
-        "adverse_events": clean_events(spark, root),
+        "adverse_events": events,
         "adverse_events_raw": raw(spark, root, "adverse_events"),
-        "patients": clean_patients(spark, root),
+        "patients": patients,
         "patients_raw": raw(spark, root, "patients"),
-        "drugs": raw(spark, root, "drugs"),
+        "drugs": drugs,
         "drug_classes": raw(spark, root, "drug_classes"),
-        "prescriptions": clean_prescriptions(spark, root),
+        "prescriptions": prescriptions,
         "prescriptions_raw": raw(spark, root, "prescriptions"),
-        "conditions": clean_conditions(spark, root),
+        "conditions": conditions,
         "conditions_raw": raw(spark, root, "conditions"),
+        "events_with_drugs": J.events_with_drugs(events, drugs),
+        "events_with_patients": J.events_with_patients(events, patients),
+        "prescriptions_with_drugs": J.prescriptions_with_drugs(prescriptions, drugs),
+        "prescriptions_with_patients": J.prescriptions_with_patients(prescriptions, patients),
+        "conditions_with_patients": J.conditions_with_patients(conditions, patients),
+        "summary_with_drugs": J.summary_with_drugs(R.drug_safety_summary(events), drugs),
     }
 
 

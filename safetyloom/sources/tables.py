@@ -64,6 +64,11 @@ def read_table(spark: SparkSession, root: str, name: str, with_position: bool =
     return df
 
 
+def load_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """A table registered in the catalog, by database and name."""
+    return spark.table(f"`{database}`.`{name}`")
+
+
 class SafetyTables:
     """Lazy bundle of the raw tables under one folder."""
 
