@@ -46,5 +46,10 @@ def replace_partitions(spark: SparkSession, path: str, content: DataFrame, part_
                            part_col, F.lit(True).alias(MARKER_COL))
     staged = rows.select(*data_cols, part_col, MARKER_COL).unionByName(markers)
     staged.write.mode("overwrite").parquet(stage)
-    (spark.read.parquet(stage).repartition(part_col).write.mode("overwrite")
+    back = spark.read.parquet(stage)
+    # Range partitioning on (partition, row hash) samples the rows: a hot
+    # partition is split over several tasks, small ones share a task, and
+    # each task writes files into only one or a few partition folders.
+    spread = F.xxhash64(*[F.col(c) for c in back.columns if c != part_col])
+    (back.repartitionByRange(F.col(part_col), spread).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(part_col).parquet(path))

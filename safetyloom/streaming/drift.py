@@ -101,12 +101,12 @@ def ingest_with_drift(raw: DataFrame, mode: str = "evolve",
     return rows, rejected
 
 
-def write_split(rows: DataFrame, path: str, spread: int = 16) -> None:
+def write_split(rows: DataFrame, path: str) -> None:
     """Write ``split`` rows with one sub-folder per vendor.
 
-    Rows are clustered by vendor first so each task writes few vendor
-    folders; a vendor holding a third of the feed still spreads over
-    ``spread`` tasks because the clustering also hashes the ingest id.
+    Rows are range-partitioned on (vendor, hash of ingest id), so each task
+    writes into one or a few vendor folders and a vendor holding a third of
+    the feed is split over as many tasks as its share of the rows needs.
     """
-    (rows.repartition("vendor", F.pmod(F.xxhash64("ingest_id"), F.lit(spread)))
+    (rows.repartitionByRange("vendor", F.xxhash64("ingest_id"))
      .write.mode("overwrite").partitionBy("vendor").parquet(path))
