@@ -8,10 +8,11 @@ reduced inside each map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safetyloom.operators.dedupe import keep_last
+from safetyloom.operators.ordered import with_neighbours
 
 ATTRIBUTES = ["age", "gender", "weight_kg", "country"]
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -83,22 +84,23 @@ def scd2_history(changes: DataFrame) -> DataFrame:
     change opens a version exactly when the change before it (in
     ``(changed_at, change_id)`` order) is missing, a delete, or holds other
     values.  Kept versions and deletes are the interval boundaries; each
-    version ends at the next boundary.  Both steps are ordered windows over
-    one patient's changes, computed in one shuffle by patient.
+    version ends at the next boundary.  Both steps look one row back or
+    ahead within a patient, computed per patient and day (see
+    ``ordered.with_neighbours``), so a patient with a third of all changes
+    is not sorted in one task.
     """
-    per_patient = Window.partitionBy("patient_id").orderBy(*CHANGE_ORDER)
-    prev = {a: F.lag(a).over(per_patient) for a in ATTRIBUTES}
-    prev_op = F.lag("op").over(per_patient)
+    day = F.to_date("changed_at")
+    base = changes.select("patient_id", *CHANGE_ORDER, "op", *ATTRIBUTES)
+    marked = with_neighbours(base, ["patient_id"], CHANGE_ORDER, ["op", *ATTRIBUTES], day, -1, "_prev_")
     repeats = F.lit(True)
     for a in ATTRIBUTES:
-        repeats = repeats & F.col(a).eqNullSafe(prev[a])
+        repeats = repeats & F.col(a).eqNullSafe(F.col(f"_prev_{a}"))
+    prev_op = F.col("_prev_op")
     is_delete = F.col("op") == "delete"
     opens = ~is_delete & (prev_op.isNull() | (prev_op == "delete") | ~repeats)
-    marked = changes.select("patient_id", *CHANGE_ORDER, "op", *ATTRIBUTES,
-                            F.when(is_delete, True).otherwise(opens).alias("_boundary"))
-    bounds = marked.filter("_boundary")
-    valid_to = F.lead("changed_at").over(per_patient)
-    versions = bounds.withColumn("valid_to", valid_to).filter(F.col("op") != "delete")
+    bounds = marked.filter(F.when(is_delete, True).otherwise(opens)).select(base.columns)
+    ends = with_neighbours(bounds, ["patient_id"], CHANGE_ORDER, ["changed_at"], day, 1, "_next_")
+    versions = ends.withColumn("valid_to", F.col("_next_changed_at")).filter(F.col("op") != "delete")
     return versions.select("patient_id", *ATTRIBUTES, F.col("changed_at").alias("valid_from"), "valid_to",
                            F.col("valid_to").isNull().alias("is_current"))
 
