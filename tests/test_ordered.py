@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from safetyloom.operators.ordered import with_neighbours
+from safetyloom.operators.severity_model import latest_prescription
 
 
 @pytest.mark.parametrize("step", [-1, 1])
@@ -35,3 +36,31 @@ def test_rejects_other_steps(spark):
     df = spark.createDataFrame([("a", 1)], "k string, n int")
     with pytest.raises(ValueError):
         with_neighbours(df, ["k"], ["n"], ["n"], F.col("n"), 2, "x_")
+
+
+def test_latest_prescription_matches_one_window_per_pair(spark):
+    rng = random.Random(9)
+    start = dt.date(2024, 1, 1)
+    # Made-up prescriptions and event days for the test: one hot (patient, drug) pair over many months.
+    rx = [(rng.choice(["P1"] * 5 + ["P2"]), rng.choice(["D1", "D2"]), start + dt.timedelta(days=rng.randrange(400)),
+           f"RX{i:04d}", float(rng.randrange(1, 9)), rng.choice(["daily", None]))
+          for i in range(300)]
+    ev = [(rng.choice(["P1", "P2", "P3"]), rng.choice(["D1", "D2"]), start + dt.timedelta(days=rng.randrange(-20, 420)))
+          for _ in range(300)]
+    rxs = spark.createDataFrame(rx, "patient_id string, drug_id string, start_date date, rx_id string, "
+                                    "dosage_mg double, frequency string")
+    evs = spark.createDataFrame(ev, "patient_id string, drug_id string, event_date date")
+    got = latest_prescription(evs, rxs)
+    probe = evs.select("patient_id", "drug_id", F.col("event_date").alias("day")).distinct().select(
+        "*", F.lit(1).alias("kind"), F.lit(None).cast("string").alias("rx_id"),
+        F.lit(None).cast("struct<dosage_mg:double,frequency:string>").alias("rx"))
+    seq = probe.unionByName(rxs.select("patient_id", "drug_id", F.col("start_date").alias("day"),
+                                       F.lit(0).alias("kind"), "rx_id", F.struct("dosage_mg", "frequency").alias("rx")))
+    w = (Window.partitionBy("patient_id", "drug_id").orderBy("day", "kind", "rx_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = (seq.withColumn("_l", F.last("rx", ignorenulls=True).over(w)).filter("kind = 1")
+            .select("patient_id", "drug_id", F.col("day").alias("event_date"), "_l.dosage_mg", "_l.frequency"))
+    assert got.columns == want.columns
+    rows = sorted(map(tuple, got.collect()), key=repr)
+    assert rows == sorted(map(tuple, want.collect()), key=repr)
+    assert any(r[3] is None for r in rows) and any(r[3] is not None for r in rows)
