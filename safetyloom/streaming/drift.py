@@ -7,9 +7,10 @@ in where the unexpected fields go:
 
 * ``rescue`` keeps them as one JSON object in ``rescued_data`` (the table
   schema never changes);
-* ``evolve`` widens the table: every field name seen in the data becomes a
-  string column, null where a payload lacks it (objects and arrays keep their
-  JSON text);
+* ``evolve`` widens the table: each extra field name seen in the data (up to
+  a limit, most frequent first) becomes a string column, null where a
+  payload lacks it (objects and arrays keep their JSON text); fields beyond
+  the limit stay in ``rescued_data``;
 * ``split`` writes one folder per vendor, each row carrying its extra fields
   as a ``map<string,string>`` in ``extra_fields``, so one vendor's new fields
   never touch another vendor's files.
@@ -47,15 +48,18 @@ def _extras() -> F.Column:
     return F.transform_values(rest, lambda k, v: F.try_variant_get(v, "$", "string"))
 
 
-def extra_field_names(raw: DataFrame) -> list[str]:
-    """Sorted field names present in some payload besides the known report fields.
+def extra_field_names(raw: DataFrame, max_fields: int = 64) -> list[str]:
+    """Sorted names of the ``max_fields`` most frequent fields besides the known report fields.
 
-    A distributed distinct over the payload keys; the result is the width of
-    the widened schema (a handful of names), which the plan must know before
-    it can name the columns.
+    Payload keys are counted in a distributed aggregate; only the widened
+    schema (at most ``max_fields`` names, which the plan must know before it
+    can name the columns) reaches the driver.  A feed that puts values into
+    its key names cannot grow the schema without bound: fields beyond the
+    limit stay in ``rescued_data``, so nothing a vendor sent is lost.
     """
-    keys = (_payload_map(raw).select(F.explode(F.map_keys("_m")).alias("key")).distinct()
-            .filter(~F.col("key").isin(*KNOWN_FIELDS)))
+    keys = (_payload_map(raw).select(F.explode(F.map_keys("_m")).alias("key"))
+            .filter(~F.col("key").isin(*KNOWN_FIELDS)).groupBy("key").count()
+            .orderBy(F.desc("count"), "key").limit(max_fields))
     return sorted(r["key"] for r in keys.collect())
 
 
@@ -73,13 +77,13 @@ def _column_names(extra: list[str]) -> dict[str, str]:
     return names
 
 
-def ingest_with_drift(raw: DataFrame, mode: str = "evolve",
-                      extra: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+def ingest_with_drift(raw: DataFrame, mode: str = "evolve", extra: list[str] | None = None,
+                      max_fields: int = 64) -> tuple[DataFrame, DataFrame]:
     """Typed vendor rows in the chosen ``mode`` and the rejected payloads.
 
-    ``extra`` fixes the added columns of ``evolve`` (by default every extra
-    field name found in ``raw``); a field outside it is then kept in
-    ``rescued_data`` so nothing a vendor sent is lost.
+    ``extra`` fixes the added columns of ``evolve`` (by default the
+    ``max_fields`` most frequent extra field names in ``raw``); a field
+    outside it is kept in ``rescued_data`` so nothing a vendor sent is lost.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -91,7 +95,7 @@ def ingest_with_drift(raw: DataFrame, mode: str = "evolve",
     if mode == "split":
         rows = ok.select(*_typed(ok), _extras().alias("extra_fields"))
         return rows.withColumn("extra_fields", F.when(F.size("extra_fields") > 0, F.col("extra_fields"))), rejected
-    fields = extra_field_names(raw) if extra is None else list(extra)
+    fields = extra_field_names(raw, max_fields) if extra is None else list(extra)
     names = _column_names(fields)
     leftover = F.map_filter(F.col("_m"), lambda k, v: ~k.isin(*KNOWN_FIELDS, *fields))
     rows = ok.select(*_typed(ok),

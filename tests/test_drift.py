@@ -79,5 +79,10 @@ def test_drift_modes_on_odd_payloads(spark):
     kept = {r["ingest_id"]: r for r in fixed.collect()}
     assert json.loads(kept[1]["rescued_data"]) == {"Severity": "x"}
     assert json.loads(kept[2]["rescued_data"]) == {"reporter": {"role": "md"}}
+    capped, _ = D.ingest_with_drift(df, "evolve", max_fields=1)
+    assert capped.columns == D.BASE_COLUMNS + ["Severity_2", "rescued_data"]
+    kept = {r["ingest_id"]: r for r in capped.collect()}
+    assert kept[1]["Severity_2"] == "x" and json.loads(kept[1]["rescued_data"]) == {"lot_number": "L7"}
+    assert kept[2]["Severity_2"] is None and json.loads(kept[2]["rescued_data"]) == {"reporter": {"role": "md"}}
     with pytest.raises(ValueError):
         D.ingest_with_drift(df, "merge")
