@@ -20,7 +20,7 @@ def _count_if(cond) -> F.Column:
 
 
 def safety_signals(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
-                   min_chi_square: float = 4.0, by: Sequence[str] = ()) -> DataFrame:
+                   min_chi_square: float = 4.0, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Disproportionality of every (drug, event type) pair by proportional reporting ratio.
 
     With ``a`` reports of the pair, ``b`` other reports of the drug, ``c``
@@ -29,10 +29,12 @@ def safety_signals(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
     correction.  A pair is a signal when a >= ``min_cases``, PRR >= ``min_prr``
     and chi-square >= ``min_chi_square`` (Evans, Waller and Davis, 2001).
     With ``by`` columns (a period, a country) every group gets its own
-    two-by-two tables, counted within the group.
+    two-by-two tables, counted within the group.  With ``weight`` each input
+    row stands for that many reports (rows pre-aggregated upstream).
     """
     by = list(by)
-    pairs = events.groupBy(*by, "drug_name", "event_type").agg(F.count(F.lit(1)).alias("a"))
+    reports = F.sum(weight).cast("long") if weight else F.count(F.lit(1))
+    pairs = events.groupBy(*by, "drug_name", "event_type").agg(reports.alias("a"))
     by_drug = pairs.groupBy(*by, "drug_name").agg(F.sum("a").alias("drug_n"))
     by_type = pairs.groupBy(*by, "event_type").agg(F.sum("a").alias("type_n"))
     # by_drug has one row per drug (and group), so the total is a window over
@@ -68,6 +70,20 @@ def signal_trend(events: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
     return per_quarter.withColumn("new_signal", F.coalesce(F.col("quarter") == first, F.lit(False)))
 
 
+def signal_by_country(events: DataFrame, patients: DataFrame, min_cases: int = 3, min_prr: float = 2.0,
+                      min_chi_square: float = 4.0) -> DataFrame:
+    """Disproportionality of every (drug, event type) pair within each patient country.
+
+    Events are counted per (patient, drug, event type) before the patient
+    join, so a patient with a third of all reports is reduced map-side and
+    the join moves one row per patient and pair; the country's two-by-two
+    tables are then built from those counts (see ``safety_signals``).
+    """
+    per_patient = events.groupBy("patient_id", "drug_name", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    located = per_patient.join(patients.select("patient_id", "country"), "patient_id")
+    return safety_signals(located, min_cases, min_prr, min_chi_square, by=["country"], weight="n")
+
+
 def event_rate_per_prescription(events: DataFrame, prescriptions: DataFrame, drugs: DataFrame) -> DataFrame:
     """Events per prescription for every drug, flagging high-rate, high-volume drugs.
 

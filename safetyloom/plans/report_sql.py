@@ -298,6 +298,23 @@ cp AS (SELECT patient_id, age,
               THEN CAST(try_strptime(enrollment_date, '%Y-%m-%d') AS DATE) END AS enrollment_date
        FROM patients)"""
 
+SIGNAL_BY_COUNTRY = f"""
+WITH {CLEAN_EVENTS}, {_CLEAN_PATIENTS},
+p AS (SELECT cp.country, ae.drug_name, ae.event_type, count(*) AS a FROM ae JOIN cp USING (patient_id) GROUP BY ALL),
+m AS (SELECT p.*, sum(a) OVER (PARTITION BY country, drug_name) - a AS b,
+             sum(a) OVER (PARTITION BY country, event_type) - a AS c, sum(a) OVER (PARTITION BY country) AS n FROM p),
+q AS (SELECT country, drug_name, event_type, CAST(a AS DOUBLE) a, CAST(b AS DOUBLE) b, CAST(c AS DOUBLE) c,
+             CAST(n - a - b - c AS DOUBLE) d, CAST(n AS DOUBLE) n FROM m)
+SELECT country, drug_name, event_type, CAST(a AS BIGINT) a, CAST(b AS BIGINT) b, CAST(c AS BIGINT) c,
+       CAST(d AS BIGINT) d,
+       CASE WHEN c > 0 THEN (a / (a + b)) / (c / (c + d)) END AS prr,
+       CASE WHEN (a + b) * (c + d) * (a + c) * (b + d) <> 0
+            THEN n * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)) END AS chi_square,
+       coalesce(a >= 3 AND (a / (a + b)) / (c / (c + d)) >= 2
+                AND n * (a * d - b * c) * (a * d - b * c) / ((a + b) * (c + d) * (a + c) * (b + d)) >= 4
+                AND c > 0, false) AS is_signal
+FROM q"""
+
 DEMOGRAPHIC_RISK = f"""
 WITH {CLEAN_EVENTS}, {_CLEAN_PATIENTS},
 j AS (SELECT ae.severity IN ('severe', 'life-threatening') AS serious,
@@ -492,6 +509,7 @@ REPORT_SQL = {
     "categorical_values": CATEGORICAL_VALUES,
     "safety_signals": SAFETY_SIGNALS,
     "signal_trend": SIGNAL_TREND,
+    "signal_by_country": SIGNAL_BY_COUNTRY,
     "event_rate_per_prescription": EVENT_RATE_PER_PRESCRIPTION,
     "top_drugs_by_event_rate": TOP_DRUGS_BY_EVENT_RATE,
     "demographic_risk": DEMOGRAPHIC_RISK,

@@ -151,6 +151,11 @@ def signal_trend(spark: SparkSession, root: str) -> DataFrame:
     return SG.signal_trend(clean_events(spark, root))
 
 
+def signal_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Proportional reporting ratio of every drug and event-type pair within each country of the cleaned patients."""
+    return SG.signal_by_country(clean_events(spark, root), clean_patients(spark, root))
+
+
 def event_rate_per_prescription(spark: SparkSession, root: str) -> DataFrame:
     """Events per cleaned prescription for each drug."""
     return SG.event_rate_per_prescription(clean_events(spark, root), clean_prescriptions(spark, root),

@@ -78,6 +78,20 @@ SELECT vendor, arrival_month, CAST(count(*) AS BIGINT) AS reports, CAST(count(de
        CAST(max(delay) AS INTEGER) AS max_delay_days
 FROM d GROUP BY vendor, arrival_month"""
 
+VENDOR_DRIFT_REPORT = """
+WITH m AS (SELECT vendor, CAST(date_trunc('month', CAST(received_at AS DATE)) AS DATE) AS arrival_month,
+                  received_at, json_keys(payload) AS keys
+           FROM vendor_reports WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+t AS (SELECT vendor, arrival_month, count(*) AS payloads FROM m GROUP BY ALL),
+f AS (SELECT vendor, arrival_month, k AS field_name, count(*) AS n, min(received_at) AS first_seen_at
+      FROM (SELECT vendor, arrival_month, received_at, unnest(keys) AS k FROM m)
+      WHERE k NOT IN ('report_ref', 'patient_id', 'drug_id', 'event_type', 'severity', 'event_date', 'days_to_onset')
+      GROUP BY ALL)
+SELECT f.vendor, f.arrival_month, f.field_name, CAST(f.n AS BIGINT) AS payloads_with_field,
+       CAST(t.payloads AS BIGINT) AS payloads,
+       CAST((2 * 10000 * f.n + t.payloads) // (2 * t.payloads) AS DOUBLE) / 100 AS share_pct, f.first_seen_at
+FROM f JOIN t USING (vendor, arrival_month)"""
+
 STREAMS_SQL = {
     "silver_events": SILVER_EVENTS,
     "gold_daily_severity": GOLD_DAILY_SEVERITY,
@@ -85,4 +99,5 @@ STREAMS_SQL = {
     "gold_high_risk_patients": GOLD_HIGH_RISK_PATIENTS,
     "blackout_backlog": BLACKOUT_BACKLOG,
     "late_report_audit": LATE_REPORT_AUDIT,
+    "vendor_drift_report": VENDOR_DRIFT_REPORT,
 }

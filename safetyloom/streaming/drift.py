@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from safetyloom.functions.numeric import half_up_ratio
 from safetyloom.streaming.vendor import KNOWN_FIELDS, PARSED_COLUMNS, TEXT_FIELDS, parse_vendor_reports
 
 MODES = ("rescue", "evolve", "split")
@@ -114,3 +115,28 @@ def write_split(rows: DataFrame, path: str) -> None:
     """
     (rows.repartitionByRange("vendor", F.xxhash64("ingest_id"))
      .write.mode("overwrite").partitionBy("vendor").parquet(path))
+
+
+def drift_report(raw: DataFrame) -> DataFrame:
+    """Per vendor, arrival month and extra field: how many valid payloads carried it, out of how many, and when first.
+
+    One scan: each payload is exploded into its extra field names plus one
+    null marker, so the same aggregate yields per-field counts and the
+    month's total (the marker rows); a vendor sending a third of the feed is
+    reduced by partial aggregation before the shuffle.  ``share_pct`` is the
+    field's share of the month's valid payloads in percent, two decimals
+    rounded half up.
+    """
+    extras = F.filter(F.map_keys("_m"), lambda k: ~k.isin(*KNOWN_FIELDS))
+    names = F.concat(F.array(F.lit(None).cast("string")), extras)
+    counted = (_payload_map(raw).filter(F.col("_m").isNotNull())
+               .select("vendor", F.trunc(F.to_date("received_at"), "month").alias("arrival_month"), "received_at",
+                       F.explode(names).alias("field_name"))
+               .groupBy("vendor", "arrival_month", "field_name")
+               .agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_seen_at")))
+    totals = counted.filter(F.col("field_name").isNull()).select("vendor", "arrival_month",
+                                                                F.col("n").alias("payloads"))
+    fields = counted.filter(F.col("field_name").isNotNull())
+    return (fields.join(totals, ["vendor", "arrival_month"])
+            .select("vendor", "arrival_month", "field_name", F.col("n").alias("payloads_with_field"), "payloads",
+                    half_up_ratio("n", "payloads", 2, 100).alias("share_pct"), "first_seen_at"))

@@ -9,8 +9,10 @@ import os
 import pytest
 
 from safetyloom.plans import streams
+from safetyloom.plans.streams_sql import STREAMS_SQL
 from safetyloom.streaming import drift as D
 from safetyloom.streaming import vendor as V
+from tests.compare import assert_same
 
 
 def _parse(payload: str):
@@ -86,3 +88,9 @@ def test_drift_modes_on_odd_payloads(spark):
     assert kept[2]["Severity_2"] is None and json.loads(kept[2]["rescued_data"]) == {"reporter": {"role": "md"}}
     with pytest.raises(ValueError):
         D.ingest_with_drift(df, "merge")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drift_report_matches_sql(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    assert_same(streams.vendor_drift_report(spark, root), root, STREAMS_SQL["vendor_drift_report"])

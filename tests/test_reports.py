@@ -37,6 +37,7 @@ JOBS = {
     "categorical_values": reports.categorical_values,
     "safety_signals": reports.safety_signals,
     "signal_trend": reports.signal_trend,
+    "signal_by_country": reports.signal_by_country,
     "event_rate_per_prescription": reports.event_rate_per_prescription,
     "top_drugs_by_event_rate": reports.top_drugs_by_event_rate,
     "demographic_risk": reports.demographic_risk,
