@@ -94,3 +94,26 @@ def test_drift_modes_on_odd_payloads(spark):
 def test_drift_report_matches_sql(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     assert_same(streams.vendor_drift_report(spark, root), root, STREAMS_SQL["vendor_drift_report"])
+
+
+def test_split_spreads_a_hot_vendor_over_several_files(spark, tmp_path):
+    # Made-up feed for the test: one vendor sends nine rows in ten.
+    rows = spark.range(4000).selectExpr(
+        "id AS ingest_id", "CASE WHEN id % 10 = 0 THEN 'src_02' ELSE 'src_01' END AS vendor",
+        "TIMESTAMP'2025-01-01 00:00:00' AS received_at",
+        "concat('{\"report_ref\":\"R', id, '\",\"lot_number\":\"L', id % 7, '\"}') AS payload")
+    split, _ = D.ingest_with_drift(rows, "split")
+    # Small data would be merged into one task by adaptive coalescing; switch
+    # it off so the files show how the range partitioning divides the rows.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        D.write_split(split, str(tmp_path / "v"))
+    finally:
+        spark.conf.set(key, before)
+    hot = [p for p in (tmp_path / "v" / "vendor=src_01").iterdir() if p.name.endswith(".parquet")]
+    cold = [p for p in (tmp_path / "v" / "vendor=src_02").iterdir() if p.name.endswith(".parquet")]
+    assert len(hot) > len(cold) >= 1
+    back = spark.read.parquet(str(tmp_path / "v"))
+    assert back.count() == 4000 and back.filter("vendor = 'src_01'").count() == 3600
