@@ -1,0 +1,29 @@
+"""Partition replacement: exact content per touched partition, others kept, a hot partition written by several tasks."""
+
+from __future__ import annotations
+
+from safetyloom.sources.partitions import read_rows, replace_partitions
+
+
+def test_replace_spreads_a_hot_month_and_keeps_other_months(spark, tmp_path):
+    # Made-up table for the test: month 1 holds nine rows in ten.
+    path, stage = str(tmp_path / "t"), str(tmp_path / "stage")
+    first = spark.range(3000).selectExpr("id", "CASE WHEN id % 10 = 0 THEN 2 ELSE 1 END AS m")
+    touched = spark.createDataFrame([(1,), (2,)], "m int")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        replace_partitions(spark, path, first.selectExpr("id", "CAST(m AS INT) AS m"), "m", touched, f"{stage}/1")
+        hot = [p for p in (tmp_path / "t" / "m=1").iterdir() if p.name.endswith(".parquet")]
+        cold = [p for p in (tmp_path / "t" / "m=2").iterdir() if p.name.endswith(".parquet")]
+        assert len(hot) > len(cold) >= 1
+        # Rewrite month 2 with new rows and empty month 3; month 1 stays as it was.
+        second = spark.createDataFrame([(10_000, 2)], "id long, m int")
+        replace_partitions(spark, path, second, "m", spark.createDataFrame([(2,), (3,)], "m int"), f"{stage}/2")
+    finally:
+        spark.conf.set(key, before)
+    rows = read_rows(spark, path)
+    counts = {r["m"]: r["n"] for r in rows.groupBy("m").count().withColumnRenamed("count", "n").collect()}
+    assert counts == {1: 2700, 2: 1}
+    assert [r["id"] for r in rows.filter("m = 2").collect()] == [10_000]
