@@ -40,7 +40,7 @@ class ByteBpe:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self._joined: dict[tuple[int, int], int] = {}
         self._words = PieceMemo(self._encode_words, limit=300_000)
-        self._pieces = PieceMemo(self._encode_pieces, limit=300_000)
+        self._pieces = PieceMemo(self._encode_pieces, limit=500_000)
 
     def _merge(self, left: int, right: int) -> int:
         """Rank of the token that two neighbours form, or -1."""

@@ -43,7 +43,7 @@ class PieceMemo:
     stay, so memory is bounded by the limit and one batch's distinct pieces.
     """
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 400_000):
+    def __init__(self, compute: Callable[[list], list], limit: int = 700_000):
         self.compute, self.limit, self.known = compute, limit, {}
 
     def prepare(self, pieces: Iterable) -> dict:

@@ -37,15 +37,25 @@ _ID = "<i8"
 _SYMBOL = "<u4"
 
 
-def compress(ids: np.ndarray, vocabulary: int, least: int = 8, most_rules: int = 16_000) -> tuple[np.ndarray, np.ndarray]:
-    """Replace pairs that occur ``least`` times or more by new symbols until none is left or ``most_rules`` are made.
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """A 20-bit hash of each pair."""
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
+
+
+def compress(ids: np.ndarray, vocabulary: int, least: int = 8, most_rules: int = 16_000,
+             least_gain: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs that occur ``least`` times or more by new symbols, again and again.
 
     Returns the symbols and the rules; rule r is symbol ``vocabulary + r``.
     A pass replaces the more frequent half of such pairs together, so that the
-    number of passes grows slowly with the number of rules.
+    number of passes grows slowly with the number of rules.  It ends when no
+    such pair is left, ``most_rules`` are made, or a pass has shortened the
+    sequence by less than the share ``least_gain``.
     """
     symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
-    while len(symbols) > 1 and len(rules) < most_rules:
+    before = len(symbols) * 2
+    while len(symbols) > 1 and len(rules) < most_rules and len(symbols) < before * (1 - least_gain):
+        before = len(symbols)
         pairs = (symbols[:-1] << 32) | symbols[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
@@ -55,14 +65,19 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = 8, most_rules: int =
             break
         by_count = often[np.argsort(-counts[often], kind="stable")]
         chosen = np.sort(ordered[starts[by_count[:min(most_rules - len(rules), max(64, len(by_count) // 2))]]])
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero(chosen[at] == pairs)
+        # A small table of hashes spares most other pairs the search.
+        likely = np.zeros(1 << 20, bool)
+        likely[_slot(chosen)] = True
+        hit = np.flatnonzero(likely[_slot(pairs)])
+        at = np.minimum(np.searchsorted(chosen, pairs[hit]), len(chosen) - 1)
+        same = chosen[at] == pairs[hit]
+        hit, at = hit[same], at[same]
         # Of pairs that overlap in a row, every other one is replaced, from the left.
         run_start = np.concatenate(([True], np.diff(hit) > 1))
         since = np.arange(len(hit)) - np.flatnonzero(run_start)[np.cumsum(run_start) - 1]
-        hit = hit[since % 2 == 0]
+        hit, at = hit[since % 2 == 0], at[since % 2 == 0]
         replaced = symbols.copy()
-        replaced[hit] = vocabulary + len(rules) + at[hit]
+        replaced[hit] = vocabulary + len(rules) + at
         keep = np.ones(len(symbols), bool)
         keep[hit + 1] = False
         symbols = replaced[keep]
@@ -122,7 +137,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.vocabulary = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
-        self._memo = PieceMemo(self._encode_pieces, limit=300_000)
+        self._memo = PieceMemo(self._encode_pieces, limit=700_000)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         return [np.array(e.ids, _SYMBOL).tobytes() for start, end in byte_balanced(pieces, 500_000)
