@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from safetyloom.llm.columns import schema_with
-from safetyloom.llm.pieces import PieceMemo, byte_balanced, independent_pieces, with_columns
+from safetyloom.llm.pieces import PieceMemo, byte_balanced, independent_pieces, small_batches, with_columns
 
 #: Splits text into words before merging: contractions, letters, digits and other marks with a blank before, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,17 +38,17 @@ class ByteBpe:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._joined: dict[tuple[int, int], int] = {}
-        self._words = PieceMemo(self._encode_words, limit=300_000)
-        self._pieces = PieceMemo(self._encode_pieces, limit=500_000)
+        self._joined: dict[int, int] = {}
+        self._words = PieceMemo(self._encode_words, limit=250_000)
+        self._pieces = PieceMemo(self._encode_pieces, limit=350_000)
 
     def _merge(self, left: int, right: int) -> int:
         """Rank of the token that two neighbours form, or -1."""
-        rank = self._joined.get((left, right))
+        rank = self._joined.get(left << 32 | right)
         if rank is None:
-            if len(self._joined) > 1_000_000:
+            if len(self._joined) > 300_000:
                 self._joined.clear()
-            rank = self._joined[left, right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
+            rank = self._joined[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         return rank
 
     def replay(self, words: list[bytes]) -> list[list[int]]:
@@ -114,8 +114,10 @@ class ByteBpe:
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         whole = {w: [self.ranks[w]] for w in words if w in self.ranks}
         rest = [w for w in words if w not in whole]
-        found = whole | dict(zip(rest, self.replay(rest)))
-        return [np.array(found[w], "<u4").tobytes() for w in words]
+        found = {w: np.array(ids, "<u4").tobytes() for w, ids in whole.items()}
+        for start, end in byte_balanced(rest, 300_000):
+            found |= {w: np.array(ids, "<u4").tobytes() for w, ids in zip(rest[start:end], self.replay(rest[start:end]))}
+        return [found[w] for w in words]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         split = regex.compile(SPLIT_PATTERN).findall
@@ -160,7 +162,8 @@ def encode_column(documents: DataFrame, ranks: bytes, text: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = coder(shared.value).encode
         for batch in batches:
-            yield with_columns(batch, token_ids=pa.array(encode(batch[text].to_pylist()), pa.binary()))
+            for part in small_batches(batch, text):
+                yield with_columns(part, token_ids=pa.array(encode(part[text].to_pylist()), pa.binary()))
 
     return documents.mapInArrow(run, schema_with(documents, token_ids="binary"))
 

@@ -70,6 +70,12 @@ def byte_balanced(texts: list, most_bytes: int = 4_000_000) -> Iterator[tuple[in
         yield start, len(texts)
 
 
+def small_batches(batch: pa.RecordBatch, text: str, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of bounded text, so that a worker holds the results of one slice at a time."""
+    for start, end in byte_balanced(batch[text].to_pylist(), most_bytes):
+        yield batch.slice(start, end - start)
+
+
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """``batch`` followed by ``columns``; those it already has are replaced."""
     kept = {n: batch.column(i) for i, n in enumerate(batch.schema.names) if n not in columns}
