@@ -14,7 +14,7 @@ def _c(col: Column | str) -> Column:
 
 def normalise_severity(col: Column | str) -> Column:
     """Trimmed, lower-case severity."""
-    return F.lower(F.trim(_c(col)))
+    return F.lower(F.regexp_replace(_c(col), r"^\s+|\s+$", ""))
 
 
 def severity_score(col: Column | str, life_threatening_score: float = 0.0) -> Column:

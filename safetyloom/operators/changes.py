@@ -8,6 +8,8 @@ reduced inside each map task before the shuffle.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ CHANGE_ORDER = ["changed_at", "change_id"]
 
 
 def _ts(value: str) -> Column:
-    return F.lit(value).cast("timestamp")
+    """A time in UTC, whatever the session's time zone."""
+    return F.lit(datetime.fromisoformat(value).replace(tzinfo=timezone.utc))
 
 
 def snapshot_at(changes: DataFrame, at: str | None) -> DataFrame:

@@ -134,7 +134,7 @@ def table_counts(spark: SparkSession, root: str,
             n = spark.read.parquet(table_path(root, name)).count()
             rows.append((name, int(n), None))
         except Exception as exc:
-            rows.append((name, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}" or "unreadable"))
+            rows.append((name, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, COUNT_SCHEMA)
 
 
@@ -164,7 +164,7 @@ def publish_safety_tables(spark: SparkSession, root: str, target: str | None = N
             back = load_table(spark, database, name)
             rows.append((name, int(back.count()), len(back.columns), None))
         except Exception as exc:
-            rows.append((name, None, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            rows.append((name, None, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, PUBLISH_SCHEMA)
 
 

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from safetyloom.functions.numeric import half_up_ratio
-from safetyloom.streaming.vendor import KNOWN_FIELDS, PARSED_COLUMNS, TEXT_FIELDS, parse_vendor_reports
+from safetyloom.streaming.vendor import (KNOWN_FIELDS, PARSED_COLUMNS, TEXT_FIELDS, days_to_onset, parse_vendor_reports,
+                                         payload_fields)
 
 MODES = ("rescue", "evolve", "split")
 BASE_COLUMNS = [c for c in PARSED_COLUMNS if c != "rescued_data"]
@@ -32,7 +33,7 @@ BASE_COLUMNS = [c for c in PARSED_COLUMNS if c != "rescued_data"]
 
 def _payload_map(raw: DataFrame) -> DataFrame:
     return raw.select("ingest_id", "vendor", "received_at", "payload",
-                      F.from_json(F.col("payload"), "map<string,variant>").alias("_m"))
+                      payload_fields().alias("_m"))
 
 
 def _typed(m: DataFrame) -> list[F.Column]:
@@ -40,7 +41,7 @@ def _typed(m: DataFrame) -> list[F.Column]:
         return F.try_element_at(F.col("_m"), F.lit(key))
     return ["ingest_id", "vendor", "received_at",
             *[F.try_variant_get(value(k), "$", "string").alias(k) for k in TEXT_FIELDS],
-            F.try_variant_get(value("days_to_onset"), "$", "int").alias("days_to_onset")]
+            days_to_onset(value("days_to_onset")).alias("days_to_onset")]
 
 
 def _extras() -> F.Column:
@@ -49,21 +50,6 @@ def _extras() -> F.Column:
     return F.transform_values(rest, lambda k, v: F.try_variant_get(v, "$", "string"))
 
 
-def extra_field_names(raw: DataFrame, max_fields: int = 64) -> list[str]:
-    """Sorted names of the ``max_fields`` most frequent fields besides the known report fields.
-
-    Payload keys are counted in a distributed aggregate; only the widened
-    schema (at most ``max_fields`` names, which the plan must know before it
-    can name the columns) reaches the driver.  A feed that puts values into
-    its key names cannot grow the schema without bound: fields beyond the
-    limit stay in ``rescued_data``, so nothing a vendor sent is lost.
-    """
-    keys = (_payload_map(raw).select(F.explode(F.map_keys("_m")).alias("key"))
-            .filter(~F.col("key").isin(*KNOWN_FIELDS)).groupBy("key").count()
-            .orderBy(F.desc("count"), "key").limit(max_fields))
-    return sorted(r["key"] for r in keys.collect())
-
-
 def _column_names(extra: list[str]) -> dict[str, str]:
     """Column name per extra field; a name equal to a taken one up to case gets a numbered suffix."""
     taken = {c.lower() for c in PARSED_COLUMNS} | {"extra_fields"}
@@ -78,13 +64,13 @@ def _column_names(extra: list[str]) -> dict[str, str]:
     return names
 
 
-def ingest_with_drift(raw: DataFrame, mode: str = "evolve", extra: list[str] | None = None,
-                      max_fields: int = 64) -> tuple[DataFrame, DataFrame]:
+def ingest_with_drift(raw: DataFrame, mode: str = "evolve", extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Typed vendor rows in the chosen ``mode`` and the rejected payloads.
 
-    ``extra`` fixes the added columns of ``evolve`` (by default the
-    ``max_fields`` most frequent extra field names in ``raw``); a field
-    outside it is kept in ``rescued_data`` so nothing a vendor sent is lost.
+    ``evolve`` and ``split`` keep every field that a vendor adds in the map
+    ``extra_fields``, so the table's columns do not depend on the data.  Fields
+    named in ``extra`` become columns of their own instead.  ``rescue`` keeps
+    the added fields as one JSON text.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -93,17 +79,11 @@ def ingest_with_drift(raw: DataFrame, mode: str = "evolve", extra: list[str] | N
     m = _payload_map(raw)
     ok = m.filter(F.col("_m").isNotNull())
     rejected = m.filter(F.col("_m").isNull()).select("ingest_id", "vendor", "received_at", "payload")
-    if mode == "split":
-        rows = ok.select(*_typed(ok), _extras().alias("extra_fields"))
-        return rows.withColumn("extra_fields", F.when(F.size("extra_fields") > 0, F.col("extra_fields"))), rejected
-    fields = extra_field_names(raw, max_fields) if extra is None else list(extra)
-    names = _column_names(fields)
-    leftover = F.map_filter(F.col("_m"), lambda k, v: ~k.isin(*KNOWN_FIELDS, *fields))
-    rows = ok.select(*_typed(ok),
-                     *[F.try_variant_get(F.try_element_at(F.col("_m"), F.lit(k)), "$", "string").alias(names[k])
-                       for k in fields],
-                     F.when(F.size(leftover) > 0, F.to_json(leftover)).alias("rescued_data"))
-    return rows, rejected
+    own = [F.try_variant_get(F.try_element_at(F.col("_m"), F.lit(key)), "$", "string").alias(name)
+           for key, name in _column_names(list(extra)).items()]
+    rest = F.map_filter(_extras(), lambda k, v: ~k.isin(*extra)) if extra else _extras()
+    rows = ok.select(*_typed(ok), *own, rest.alias("extra_fields"))
+    return rows.withColumn("extra_fields", F.when(F.size("extra_fields") > 0, F.col("extra_fields"))), rejected
 
 
 def write_split(rows: DataFrame, path: str) -> None:

@@ -30,20 +30,43 @@ def _text(v):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_evolve_adds_every_extra_field_as_a_column(spark, data_dir, folder):
+def test_evolve_keeps_every_extra_field(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     got = streams.ingest_with_drift(spark, root, "evolve")
     raw = spark.read.parquet(f"{root}/vendor_reports.parquet").collect()
     objs = {r["ingest_id"]: _parse(r["payload"]) for r in raw}
-    extra = sorted({k for o in objs.values() if o for k in o if k not in V.KNOWN_FIELDS})
-    assert got.columns == D.BASE_COLUMNS + extra + ["rescued_data"]
+    assert got.columns == D.BASE_COLUMNS + ["extra_fields"]
     rows = {r["ingest_id"]: r for r in got.collect()}
     assert set(rows) == {i for i, o in objs.items() if o is not None}
     for i, row in rows.items():
-        obj = objs[i]
-        for k in V.TEXT_FIELDS + extra:
-            assert row[k] == _text(obj.get(k)), (k, obj)
-        assert row["rescued_data"] is None
+        assert all(row[k] == _text(objs[i].get(k)) for k in V.TEXT_FIELDS)
+        assert (row["extra_fields"] or {}) == {k: _text(v) for k, v in objs[i].items() if k not in V.KNOWN_FIELDS}
+
+
+def test_two_hundred_new_fields_keep_the_columns(spark):
+    # Made-up payload for the test.
+    payload = json.dumps({"report_ref": "R1", **{f"field_{i}": i for i in range(200)}})
+    df = spark.createDataFrame([(1, "src_01", dt.datetime(2025, 1, 1), payload)],
+                               "ingest_id bigint, vendor string, received_at timestamp, payload string")
+    row = D.ingest_with_drift(df)[0].first()
+    assert list(row.asDict()) == D.BASE_COLUMNS + ["extra_fields"]
+    assert row["extra_fields"] == {f"field_{i}": str(i) for i in range(200)}
+
+
+@pytest.mark.parametrize("payload", ['{"report_ref":"R1"} junk', '{"report_ref":"R1"}{"report_ref":"R2"}',
+                                     '{"report_ref":"R1"},{"report_ref":"R2"}', '[]', '[{"report_ref":"R1"}]', "", None])
+def test_payloads_that_are_not_one_object_are_rejected(spark, payload):
+    # Deliberately broken payloads, made up for the test.
+    df = spark.createDataFrame([(1, "src_01", dt.datetime(2025, 1, 1), payload)],
+                               "ingest_id bigint, vendor string, received_at timestamp, payload string")
+    for rows, rejected in (V.parse_vendor_reports(df), D.ingest_with_drift(df)):
+        assert rows.count() == 0 and rejected.count() == 1
+
+
+def test_truth_values_are_no_day_counts(spark):
+    df = spark.createDataFrame([(i, "src_01", dt.datetime(2025, 1, 1), f'{{"days_to_onset":{v}}}') for i, v in enumerate(["true", "3", '"4"', "null"])],
+                               "ingest_id bigint, vendor string, received_at timestamp, payload string")
+    assert [r["days_to_onset"] for r in V.parse_vendor_reports(df)[0].orderBy("ingest_id").collect()] == [None, 3, 4, None]
 
 
 def test_split_writes_one_folder_per_vendor(spark, data_dir, tmp_path):
@@ -71,21 +94,12 @@ def test_drift_modes_on_odd_payloads(spark):
             (3, "src_01", dt.datetime(2025, 1, 1), '{"report_ref":'),
             (4, "src_01", dt.datetime(2025, 1, 1), '"text"')]
     df = spark.createDataFrame(rows, "ingest_id bigint, vendor string, received_at timestamp, payload string")
-    evolved, rejected = D.ingest_with_drift(df, "evolve")
-    assert evolved.columns == D.BASE_COLUMNS + ["Severity_2", "lot_number", "reporter", "rescued_data"]
+    evolved, rejected = D.ingest_with_drift(df, "evolve", extra=("Severity", "lot_number"))
+    assert evolved.columns == D.BASE_COLUMNS + ["Severity_2", "lot_number", "extra_fields"]
     got = {r["ingest_id"]: r for r in evolved.collect()}
     assert got[1]["Severity_2"] == "x" and got[1]["severity"] is None and got[1]["lot_number"] == "L7"
-    assert json.loads(got[2]["reporter"]) == {"role": "md"}
+    assert got[1]["extra_fields"] is None and json.loads(got[2]["extra_fields"]["reporter"]) == {"role": "md"}
     assert sorted(r["ingest_id"] for r in rejected.collect()) == [3, 4]
-    fixed, _ = D.ingest_with_drift(df, "evolve", extra=["lot_number"])
-    kept = {r["ingest_id"]: r for r in fixed.collect()}
-    assert json.loads(kept[1]["rescued_data"]) == {"Severity": "x"}
-    assert json.loads(kept[2]["rescued_data"]) == {"reporter": {"role": "md"}}
-    capped, _ = D.ingest_with_drift(df, "evolve", max_fields=1)
-    assert capped.columns == D.BASE_COLUMNS + ["Severity_2", "rescued_data"]
-    kept = {r["ingest_id"]: r for r in capped.collect()}
-    assert kept[1]["Severity_2"] == "x" and json.loads(kept[1]["rescued_data"]) == {"lot_number": "L7"}
-    assert kept[2]["Severity_2"] is None and json.loads(kept[2]["rescued_data"]) == {"reporter": {"role": "md"}}
     with pytest.raises(ValueError):
         D.ingest_with_drift(df, "merge")
 
