@@ -38,85 +38,83 @@ class ByteBpe:
     def __init__(self, ranks: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self._joined: dict[int, int] = {}
+        self._single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        # Every pair of neighbouring tokens that merges, and the token it gives.
+        self._merged: dict[int, int] = {}
+        for token, rank in self.ranks.items():
+            for cut in range(1, len(token)):
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self._merged[left << 32 | right] = rank
+        # The same for two bytes, as a table.
+        self._merged_bytes = np.array([[self._merged.get(int(a) << 32 | int(b), -1) for b in self._single]
+                                       for a in self._single])
         self._words = PieceMemo(self._encode_words, limit=250_000)
         self._pieces = PieceMemo(self._encode_pieces, limit=350_000)
 
-    def _merge(self, left: int, right: int) -> int:
-        """Rank of the token that two neighbours form, or -1."""
-        rank = self._joined.get(left << 32 | right)
-        if rank is None:
-            if len(self._joined) > 300_000:
-                self._joined.clear()
-            rank = self._joined[left << 32 | right] = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-        return rank
-
-    def replay(self, words: list[bytes]) -> list[list[int]]:
-        """Token ids of each word after all merges, lowest rank first and leftmost first within a word."""
-        single = [self.ranks[bytes([b])] for b in range(256)]
-        token: list[int] = []
-        after: list[int] = []
-        before: list[int] = []
-        word_of: list[int] = []
-        first = []
-        for w, word in enumerate(words):
-            start, end = len(token), len(token) + len(word)
-            first.append(start)
-            token += [single[b] for b in word]
-            word_of += [w] * len(word)
-            after += range(start + 1, end + 1)
-            before += range(start - 1, end - 1)
-            if word:
-                after[-1] = before[start] = -1
-        places: dict[int, list[int]] = {}
-        merge = self._merge
-        for i, j in enumerate(after):
-            if j >= 0 and (rank := merge(token[i], token[j])) >= 0:
-                places.setdefault(rank, []).append(i)
-        order = list(places)
+    def _index(self, merges: np.ndarray) -> dict[int, list[int]]:
+        """The places of each merge, in ascending order."""
+        order = np.argsort(merges, kind="stable")[np.count_nonzero(merges < 0):]
+        ranks, starts = np.unique(merges[order], return_index=True)
+        ends, places = np.append(starts[1:], len(order)).tolist(), order.tolist()
+        return {rank: places[a:b] for rank, a, b in zip(ranks.tolist(), starts.tolist(), ends)}
+
+    def replay(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of each word after all merges, lowest rank first and leftmost first within a word."""
+        text = np.frombuffer(b"".join(words), np.uint8)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+        edges = ends[ends > 0]
+        after, before, merges = np.arange(1, len(text) + 1), np.arange(-1, len(text) - 1), np.full(len(text), -1)
+        merges[:-1] = self._merged_bytes[text[:-1], text[1:]]
+        after[edges - 1] = merges[edges - 1] = -1
+        before[np.append(0, edges[:-1])[:len(text)]] = -1
+        places = self._index(merges)
+        token, after, before, merges = self._single[text].tolist(), after.tolist(), before.tolist(), merges.tolist()
+        order, merged = list(places), self._merged.get
         heapify(order)
         while order:
             rank = heappop(order)
-            waiting, held = [], -1
+            # A merge that makes a lower one possible ends this rank's turn in its word.
+            waiting, held = [], 0
             for i in sorted(places.pop(rank)):
-                j = after[i]
-                if token[i] < 0 or j < 0 or merge(token[i], token[j]) != rank:
+                if merges[i] != rank:
                     continue
-                if word_of[i] == held:
+                if i < held:
                     waiting.append(i)
                     continue
-                token[i], token[j] = rank, -1
+                j = after[i]
+                token[i], token[j], merges[i], merges[j] = rank, -1, -1, -1
                 j = after[i] = after[j]
                 h = before[i]
                 if j >= 0:
                     before[j] = i
                 for left, right in ((h, i), (i, j)):
-                    if left >= 0 and right >= 0 and (new := merge(token[left], token[right])) >= 0:
-                        if new in places:
-                            places[new].append(left)
-                        else:
-                            places[new] = [left]
-                            heappush(order, new)
-                        if new < rank:
-                            held = word_of[i]
+                    if left < 0 or right < 0:
+                        continue
+                    new = merges[left] = merged(token[left] << 32 | token[right], -1)
+                    if new < 0:
+                        continue
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        heappush(order, new)
+                    if new < rank:
+                        held = int(ends[np.searchsorted(ends, i, side="right")])
             if waiting:
-                places[rank] = waiting
+                places.setdefault(rank, []).extend(waiting)
                 heappush(order, rank)
-        ids = []
-        for start, word in zip(first, words):
-            i, found = start if word else -1, []
-            while i >= 0:
-                found.append(token[i])
-                i = after[i]
-            ids.append(found)
-        return ids
+        token = np.array(token, np.int64)
+        left = token >= 0
+        cuts = np.append(0, np.cumsum(left))[ends] * 4
+        ids = token[left].astype("<u4").tobytes()
+        return [ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        whole = {w: [self.ranks[w]] for w in words if w in self.ranks}
-        rest = [w for w in words if w not in whole]
-        found = {w: np.array(ids, "<u4").tobytes() for w, ids in whole.items()}
+        found = {w: self.ranks[w].to_bytes(4, "little") for w in words if w in self.ranks}
+        rest = [w for w in words if w not in found]
         for start, end in byte_balanced(rest, 300_000):
-            found |= {w: np.array(ids, "<u4").tobytes() for w, ids in zip(rest[start:end], self.replay(rest[start:end]))}
+            found.update(zip(rest[start:end], self.replay(rest[start:end])))
         return [found[w] for w in words]
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
