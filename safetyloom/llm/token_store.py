@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from safetyloom.llm.pieces import PieceMemo, byte_balanced, independent_pieces
+from safetyloom.llm.pieces import PieceMemo, byte_balanced
 
 SHARD_SCHEMA = ("part long, shard long, doc_ids binary, doc_lengths binary, vocabulary long, rules binary, "
                 "expansions binary, symbols binary, n_tokens long")
@@ -128,8 +128,17 @@ class Shard:
         return part[skipped:skipped + end - start].astype(_SYMBOL)
 
 
+#: Stands between words that are encoded together; it gives one token of its own.
+_MARK = "\x01"
+
+
 class WordEncoder:
-    """Token ids of whole texts by a tokenizer's own library, each distinct piece encoded once."""
+    """Token ids of whole texts by a tokenizer's own library, each distinct word encoded once.
+
+    It takes tokenizers that drop white space, so that a text's tokens are
+    those of its words.  New words go to the library many at a time, as one
+    text with a mark between them, which costs half of encoding them singly.
+    """
 
     def __init__(self, definition: bytes):
         from tokenizers import Tokenizer
@@ -137,18 +146,33 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.vocabulary = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
-        self._memo = PieceMemo(self._encode_pieces, limit=700_000)
-
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, _SYMBOL).tobytes() for start, end in byte_balanced(pieces, 500_000)
-                for e in self.tokenizer.encode_batch_fast(pieces[start:end], add_special_tokens=False)]
+        mark = self._ids([f" {_MARK} \n"])[0]
+        if len(mark) != 1:
+            raise ValueError("the tokenizer keeps white space, or has no token for control characters")
+        self._mark = mark[0]
+        self._memo = PieceMemo(self._encode_words, limit=700_000)
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, _SYMBOL) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        alone = [w for w in words if _MARK in w]
+        found = {w: ids.tobytes() for w, ids in zip(alone, self._ids(alone))}
+        rest = [w for w in words if _MARK not in w]
+        for start, end in byte_balanced(rest, 2_000):
+            ids = self._ids([f" {_MARK} ".join(rest[start:end])])[0]
+            marks = np.flatnonzero(ids == self._mark).tolist()
+            packed = ids.tobytes()
+            found.update(zip(rest[start:end], [packed[4 * a:4 * b] for a, b in
+                                               zip([0, *[m + 1 for m in marks]], [*marks, len(ids)])]))
+        return [found[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         for start, end in byte_balanced(texts):
-            pieces = [independent_pieces(t) if t else [] for t in texts[start:end]]
-            known = self._memo.prepare(p for ps in pieces for p in ps)
-            for ps in pieces:
-                yield np.frombuffer(b"".join([known[p] for p in ps]), _SYMBOL)
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts[start:end]]
+            known = self._memo.prepare(w for words in split for w in words)
+            for words in split:
+                yield np.frombuffer(b"".join([known[w] for w in words]), _SYMBOL)
 
 
 _encoders: dict[bytes, WordEncoder] = {}
