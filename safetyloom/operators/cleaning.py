@@ -81,7 +81,7 @@ def split_adverse_events(raw: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame,
                              for c in EVENT_COLUMNS])
     rejected = tagged.filter(F.col("failed_rule").isNotNull())
     if pos:
-        losers = (valid.join(winners.select("event_id", *pos), ["event_id", *pos], "left_anti")
+        losers = (valid.join(winners.select(*pos), pos, "left_anti")
                        .withColumn("failed_rule", F.lit(DUPLICATE_RULE)))
         rejected = rejected.unionByName(losers)
     quarantine = rejected.select(*EVENT_COLUMNS, "failed_rule")
@@ -148,19 +148,52 @@ def _stored_order(df: DataFrame) -> list[str]:
     return pos
 
 
+def tag_conditions(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Raw diagnoses, values unchanged, with the first rule each one fails (``failed_rule``)."""
+    name, day = normalise_term("condition_name"), strict_date("diagnosis_date")
+    return raw.withColumn("failed_rule", _first_failed([
+        ("condition_name_missing", name.isNotNull() & (name != "")),
+        ("invalid_diagnosis_date", day.isNotNull()),
+        ("future_diagnosis_date", day <= F.lit(as_of).cast("date"))]))
+
+
+def tag_prescriptions(raw: DataFrame) -> DataFrame:
+    """Raw prescriptions, values unchanged, with the first rule each one fails (``failed_rule``)."""
+    start, end = strict_date("start_date"), strict_date("end_date")
+    return raw.withColumn("failed_rule", _first_failed([
+        ("invalid_dosage", F.col("dosage_mg") > 0),
+        ("invalid_start_date", start.isNotNull()),
+        ("invalid_end_date", end.isNotNull()),
+        ("end_before_start", end >= start)]))
+
+
+def _first_valid(tagged: DataFrame, key: str) -> DataFrame:
+    valid = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule")
+    return keep_first(valid, [key], _stored_order(tagged))
+
+
+def dropped_rows(tagged: DataFrame, key: str) -> DataFrame:
+    """The rows that cleaning leaves out, with ``failed_rule``: those that fail a rule and later rows of a repeated ``key``.
+
+    Rows are told apart by their stored position, so exact copies count one by
+    one.  Only keys and positions are shuffled to find the row that was kept.
+    """
+    pos = _stored_order(tagged)
+    kept = _first_valid(tagged.select(key, *pos, "failed_rule"), key).select(*pos)
+    repeated = (tagged.filter(F.col("failed_rule").isNull()).join(kept, pos, "left_anti")
+                      .withColumn("failed_rule", F.lit(DUPLICATE_RULE)))
+    return tagged.filter(F.col("failed_rule").isNotNull()).unionByName(repeated).drop(*pos)
+
+
 def clean_conditions(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
     """Valid diagnoses, one row per condition_id (the first in stored row order).
 
     Names are normalised to lower case with underscores; rows with no name or
     an invalid or future diagnosis date are dropped.
     """
-    order = _stored_order(raw)
-    day = strict_date("diagnosis_date")
-    name = normalise_term("condition_name")
-    valid = (raw.withColumns({"condition_name": name, "diagnosis_date": day})
-                .filter(name.isNotNull() & (name != "") & (F.col("diagnosis_date") <= F.lit(as_of).cast("date"))))
-    first = keep_first(valid, ["condition_id"], order)
-    return first.select("condition_id", "patient_id", "condition_name", "diagnosis_date")
+    return _first_valid(tag_conditions(raw, as_of), "condition_id").select(
+        "condition_id", "patient_id", normalise_term("condition_name").alias("condition_name"),
+        strict_date("diagnosis_date").alias("diagnosis_date"))
 
 
 def clean_prescriptions(raw: DataFrame) -> DataFrame:
@@ -169,11 +202,6 @@ def clean_prescriptions(raw: DataFrame) -> DataFrame:
     Drops null or non-positive doses, invalid dates and an end before the
     start; an end date in the future is valid.
     """
-    order = _stored_order(raw)
-    start, end = strict_date("start_date"), strict_date("end_date")
-    valid = (raw.withColumns({"start_date": start, "end_date": end})
-                .filter((F.col("dosage_mg") > 0) & F.col("start_date").isNotNull()
-                        & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date"))))
-    first = keep_first(valid, ["rx_id"], order)
-    return first.select("rx_id", "patient_id", "drug_id", "drug_name", "start_date", "end_date",
-                        "dosage_mg", "frequency")
+    return _first_valid(tag_prescriptions(raw), "rx_id").select(
+        "rx_id", "patient_id", "drug_id", "drug_name", strict_date("start_date").alias("start_date"),
+        strict_date("end_date").alias("end_date"), "dosage_mg", "frequency")

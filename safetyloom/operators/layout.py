@@ -40,9 +40,9 @@ def partition_skew(df: DataFrame, column: str = "drug_id") -> DataFrame:
 def clustered(df: DataFrame, keys: list[str], rows_per_file: int, total_rows: int) -> DataFrame:
     """``df`` range-partitioned and sorted by ``keys`` into about ``rows_per_file`` rows per partition.
 
-    Range partitioning samples the key distribution, so a hot leading key
-    (one drug with a tenth of all rows) is split across several partitions
-    by the following keys instead of landing in one.
+    A hash of the whole row is the last range key, so that even the rows of
+    one combination of ``keys`` are split over several partitions when they
+    are many.
     """
     parts = max(1, math.ceil(total_rows / max(1, rows_per_file)))
-    return df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    return df.repartitionByRange(parts, *keys, F.xxhash64(*df.columns)).sortWithinPartitions(*keys)

@@ -274,12 +274,24 @@ def high_risk_analysis(raw_events: DataFrame, patients: DataFrame, drugs: DataFr
                     life_stage("age").alias("age_group")))
 
 
-def risk_segment_summary(analysis: DataFrame) -> DataFrame:
-    """Rows, severe rows and mean risk per drug class and age group."""
-    return analysis.groupBy("drug_class", "age_group").agg(
-        F.count(F.lit(1)).alias("total"),
-        _count_if(F.col("risk_score") == 3.0).alias("severe_count"),
-        F.avg("risk_score").alias("avg_risk"))
+def risk_segment_summary(raw_events: DataFrame, patients: DataFrame, drugs: DataFrame,
+                         prescriptions: DataFrame, min_score: float = 2.0) -> DataFrame:
+    """Rows, severe rows and mean risk of the high-risk analysis per drug class and age group.
+
+    Reports and prescriptions are counted per patient and drug and the counts
+    multiplied, so the pairs themselves are never built.
+    """
+    pair = ["patient_id", "drug_id"]
+    events = high_risk_events(raw_events, min_score).groupBy(*pair).agg(
+        F.count(F.lit(1)).alias("events"), _count_if(F.col("risk_score") == 3.0).alias("severe"),
+        F.sum("risk_score").alias("risk"))
+    prescribed = prescriptions.groupBy(*pair).agg(F.count(F.lit(1)).alias("times"))
+    total = F.sum(F.col("events") * F.col("times"))
+    return (events.join(prescribed, pair).join(patients.select("patient_id", "age"), "patient_id")
+            .join(drugs.select("drug_id", "drug_class"), "drug_id")
+            .groupBy("drug_class", life_stage("age").alias("age_group"))
+            .agg(total.alias("total"), F.sum(F.col("severe") * F.col("times")).alias("severe_count"),
+                 (F.sum(F.col("risk") * F.col("times")) / total).alias("avg_risk")))
 
 
 def categorical_values(events: DataFrame, drugs: DataFrame, patients: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def partition_skew(spark: SparkSession, root: str, column: str = "drug_id") -> D
 
 
 def recluster_table(spark: SparkSession, root: str, keys: tuple[str, ...] = ("drug_id", "event_date"),
-                    rows_per_file: int = 50_000, database: str = "safety_raw") -> DataFrame:
+                    rows_per_file: int = 2_000_000, database: str = "safety_raw") -> DataFrame:
     """Rewrite the raw events sorted by ``keys`` in files of at most ``rows_per_file`` rows.
 
     The new copy is written into a fresh folder; the catalog entry moves to

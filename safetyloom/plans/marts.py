@@ -65,10 +65,10 @@ def drug_safety_summary(spark: SparkSession, root: str, out: str | None = None)
 
 
 def high_risk_analysis(spark: SparkSession, root: str, min_score: float = 2.0) -> DataFrame:
-    """Write the high-risk analysis table, replacing an earlier one; return it."""
+    """Write the high-risk analysis table and return it; the catalog leaves the earlier one only after the write."""
     analysis = R.high_risk_analysis(raw(spark, root, "adverse_events"), raw(spark, root, "patients"),
                                     raw(spark, root, "drugs"), raw(spark, root, "prescriptions"), min_score)
-    path = f"{work_root(spark)}/tables/high_risk_analysis"
+    path = f"{new_run_dir(spark, 'high_risk_analysis')}/high_risk_analysis"
     written = write_and_read(spark, analysis, path)
     register_table(spark, MART_DATABASE, "high_risk_analysis", path)
     return written
@@ -194,22 +194,18 @@ def refresh_safety_marts(spark: SparkSession, root: str, as_of: str = AS_OF,
 
     conditions = read_table(spark, root, "conditions", with_position=True)
     write_parquet(cleaning.clean_conditions(conditions, as_of), f"{run}/conditions_cleaned")
-    write_parquet(conditions.join(spark.read.parquet(f"{run}/conditions_cleaned").select("condition_id"),
-                                  "condition_id", "left_anti"), f"{run}/conditions_quarantine_ids")
+    write_parquet(cleaning.dropped_rows(cleaning.tag_conditions(conditions, as_of), "condition_id"),
+                  f"{run}/conditions_quarantine")
 
     rx = read_table(spark, root, "prescriptions", with_position=True)
     write_parquet(cleaning.clean_prescriptions(rx), f"{run}/prescriptions_cleaned")
+    write_parquet(cleaning.dropped_rows(cleaning.tag_prescriptions(rx), "rx_id"), f"{run}/prescriptions_quarantine")
 
     tables = ["adverse_events_cleaned", "patients_cleaned", "conditions_cleaned", "prescriptions_cleaned",
               "drug_safety_summary"]
-    for name in tables:
+    quarantines = {f"{name}_cleaned": f"{name}_quarantine" for name in ("adverse_events", "conditions", "prescriptions")}
+    for name in [*tables, *quarantines.values()]:
         register_table(spark, database, name, f"{run}/{name}")
-
-    inputs = {"adverse_events_cleaned": events, "patients_cleaned": None,
-              "conditions_cleaned": conditions, "prescriptions_cleaned": rx, "drug_safety_summary": None}
-    rows = []
-    for name in tables:
-        n = load_table(spark, database, name).count()
-        src = inputs[name]
-        rows.append((name, int(n), int(src.count()) - int(n) if src is not None else 0))
+    rows = [(name, load_table(spark, database, name).count(),
+             load_table(spark, database, quarantines[name]).count() if name in quarantines else 0) for name in tables]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)

@@ -130,9 +130,8 @@ def high_risk_events(spark: SparkSession, root: str, min_score: float = 2.0) ->
 
 def risk_segment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per class and age group over the high-risk analysis."""
-    analysis = R.high_risk_analysis(raw(spark, root, "adverse_events"), raw(spark, root, "patients"),
-                                    raw(spark, root, "drugs"), raw(spark, root, "prescriptions"))
-    return R.risk_segment_summary(analysis)
+    return R.risk_segment_summary(raw(spark, root, "adverse_events"), raw(spark, root, "patients"),
+                                  raw(spark, root, "drugs"), raw(spark, root, "prescriptions"))
 
 
 def categorical_values(spark: SparkSession, root: str) -> DataFrame:
