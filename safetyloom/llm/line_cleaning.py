@@ -1,12 +1,13 @@
 """Line-first text cleaning with built-in SQL functions only.
 
-Every line is judged by itself: lines that are navigation, boilerplate or end
-in stray symbols are removed.  Documents that lose too much of their text that
+Every line is judged by itself: lines that are navigation, boilerplate or
+littered with stray symbols are removed.  Documents that lose too much of their text that
 way are rejected, and so are very short ones and ones that repeat themselves.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from functools import reduce
 from operator import or_
@@ -19,8 +20,14 @@ from safetyloom.llm.columns import WORD_GAP
 _BLANKS = " \t\n\x0b\f\r"
 _SYMBOLS = "#*$%&|<>"
 #: Phrases of page furniture; a line of few words that holds one is boilerplate.
-BOILERPLATE = ("accept cookies", "cookie policy", "enable javascript", "javascript is disabled", "lorem ipsum",
-               "privacy policy", "sign up for our newsletter", "skip to content", "terms of use")
+BOILERPLATE = ("accept cookies", "all rights reserved", "alle rechte vorbehalten", "cookie policy", "enable javascript", "javascript is disabled", "lorem ipsum",
+               "permission is hereby granted", "privacy policy", "sign up for our newsletter", "skip to content",
+               "spdx-license-identifier", "terms of use", "todos los derechos reservados", "tous droits réservés")
+#: Notices of a licence or of rights, in lower case.
+_NOTICE = (r"\b(?:licen[sc]ed|released|distributed|published) under (?:the |an? )?(?:cc\b|creative commons|[a-z0-9. -]{0,40}\blicen[sc]e)"
+           r"|(?:\bcopyright|©|\(c\)) ?(?:©|\(c\))? ?(?:19|20)[0-9]{2}")
+#: Symbols that prose hardly uses; shares and prices are prose.
+_STRAY, _AMOUNT = _SYMBOLS + "=~^", r"[0-9]%|\$(?=[0-9])"
 _WINDOW = 8
 
 
@@ -58,21 +65,34 @@ def repeated_words(words: Column) -> Column:
         _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0)).otherwise(_covered_words(h))))
 
 
+def _littered(line: Column, words: Column) -> Column:
+    """Whether stray symbols make up over a fifth of a line's characters, or they or repeated marks end over half of its words."""
+    def judge(plain: Column) -> Column:
+        stray = F.length(plain) - F.length(_without(plain, _STRAY))
+        endings = F.regexp_count(plain, F.lit(rf"(?:[{re.escape(_STRAY)}]|[!?]{{2}})(?=[\x20\x09-\x0D]|$)"))
+        return ((stray >= 3) & (stray * 5 > F.length(_without(plain, _BLANKS)))) | ((endings >= 3) & (endings * 2 > words))
+
+    some = F.length(line) - F.length(_without(line, _STRAY + "!?")) >= 3
+    return some & (words >= 3) & _let(F.regexp_replace(line, _AMOUNT, "0"), judge)
+
+
 def bad_line(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or runs out in stray symbols.
 
     * navigation: three separators or more, and one for every five words
-    * boilerplate: at most 20 words, among them a phrase of ``BOILERPLATE``
+    * boilerplate: at most 20 words, among them a phrase of ``BOILERPLATE`` or a notice of licence or rights
     * punctuation: at least five words, and the line ends in two symbols or shouts with repeated marks
+    * symbols: at least three, which make up over a fifth of the characters or, with repeated marks, end over half of the words
     """
     words = F.size(F.split(F.trim(line), WORD_GAP))
     separators = F.length(line) - F.length(_without(line, "|»›"))
     navigation = (separators >= 3) & (separators * 5 >= words)
     lower = F.lower(line)
-    furniture = (F.length(line) <= 400) & reduce(or_, (F.contains(lower, F.lit(p)) for p in BOILERPLATE)) & (words <= 20)
+    furniture = (F.length(line) <= 400) & (words <= 20) & (
+        reduce(or_, (F.contains(lower, F.lit(p)) for p in BOILERPLATE)) | lower.rlike(_NOTICE))
     ending = F.substring(F.rtrim(line, F.lit(_BLANKS)), -2, 2)
     marks = ending.rlike(r"^(?:[#*$%&<>=~^]{2}|[!?]{2})$") & (words >= 5)
-    return navigation | furniture | marks
+    return navigation | furniture | marks | _littered(line, words)
 
 
 def clean_lines(documents: DataFrame, text: str = "text", most_lost: float = 0.5) -> DataFrame:
