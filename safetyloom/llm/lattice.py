@@ -67,16 +67,8 @@ def load_vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(hashes[order], order.astype(np.float64), max(len(p) for p, _ in pieces))
 
 
-#: Longer words are scored in stretches of so many characters, which bounds the lattice.
-LONGEST_WORD = 256
-
-
-def _stretches(words: list[str]) -> tuple[list[str], np.ndarray]:
-    """The words cut into stretches of bounded length, and the position of each stretch's word."""
-    if max(map(len, words), default=0) <= LONGEST_WORD:
-        return words, np.arange(len(words))
-    cut = [(w[k:k + LONGEST_WORD], i) for i, w in enumerate(words) for k in range(0, max(len(w), 1), LONGEST_WORD)]
-    return [w for w, _ in cut], np.array([i for _, i in cut])
+#: Characters whose edges are held at a time, which bounds the lattice of long words.
+STRETCH = 256
 
 
 def _groups(words: list[str], most_cells: int = 400_000):
@@ -112,19 +104,31 @@ def _edges(vocabulary: PieceVocabulary, codes: np.ndarray):
     return found
 
 
-def _forward(edges: dict, log_probs: np.ndarray, rows: int, n: int) -> np.ndarray:
-    """Log of the summed probability of all segmentations up to each position, per model (last axis)."""
-    alpha = np.full((n + 1, rows, log_probs.shape[1]), -np.inf)
-    alpha[0] = 0.0
-    longest = max((length for _, length in edges), default=0)
-    for end in range(1, n + 1):
-        for length in range(1, min(longest, end) + 1):
-            ids = edges.get((end, length))
-            if ids is not None:
-                step = alpha[end - length] + log_probs[ids]
-                step[ids < 0] = -np.inf
-                alpha[end] = np.logaddexp(alpha[end], step)
-    return alpha
+def _forward(vocabulary: PieceVocabulary, log_probs: np.ndarray, codes: np.ndarray):
+    """Log of the summed probability of all segmentations up to each position, per model (last axis).
+
+    Yields each stretch's edges and its values.  The last values, as many as
+    the longest piece has characters, go on to the next stretch, so pieces
+    across the border count like any other.
+    """
+    rows, n = codes.shape
+    known = np.zeros((1, rows, log_probs.shape[1]))
+    for at in range(0, n, STRETCH):
+        back = len(known) - 1
+        part = codes[:, at - back:at + STRETCH]
+        edges = _edges(vocabulary, part)
+        alpha = np.full((part.shape[1] + 1, rows, log_probs.shape[1]), -np.inf)
+        alpha[:back + 1] = known
+        longest = max((length for _, length in edges), default=0)
+        for end in range(back + 1, len(alpha)):
+            for length in range(1, min(longest, end) + 1):
+                ids = edges.get((end, length))
+                if ids is not None:
+                    step = alpha[end - length] + log_probs[ids]
+                    step[ids < 0] = -np.inf
+                    alpha[end] = np.logaddexp(alpha[end], step)
+        yield edges, alpha[back + 1:]
+        known = alpha[-vocabulary.longest:]
 
 
 def word_log_probs(vocabulary: PieceVocabulary, log_probs: np.ndarray, words: list[str]) -> np.ndarray:
@@ -133,10 +137,9 @@ def word_log_probs(vocabulary: PieceVocabulary, log_probs: np.ndarray, words: li
     ``log_probs`` has a row per piece, a last row for uncovered characters, and a column per model.
     """
     out = np.zeros((len(words), log_probs.shape[1]))
-    stretches, word = _stretches(words)
-    for chosen, codes in _groups(stretches):
-        edges = _edges(vocabulary, codes)
-        np.add.at(out, word[chosen], _forward(edges, log_probs, *codes.shape)[-1])
+    for chosen, codes in _groups(words):
+        for _, alpha in _forward(vocabulary, log_probs, codes):
+            out[chosen] = alpha[-1]
     return out
 
 
@@ -144,26 +147,30 @@ def expected_counts(vocabulary: PieceVocabulary, log_probs: np.ndarray, words: l
                     counts: np.ndarray) -> np.ndarray:
     """Expected uses of each piece under the model ``log_probs`` (one column); a column per column of ``counts``."""
     out = np.zeros((vocabulary.size + 1, counts.shape[1]))
-    stretches, word = _stretches(words)
-    for chosen, codes in _groups(stretches):
+    for chosen, codes in _groups(words):
         rows, n = codes.shape
-        edges = _edges(vocabulary, codes)
-        alpha = _forward(edges, log_probs, rows, n)[..., 0]
+        alpha = [np.zeros((1, rows))]
+        for edges, values in _forward(vocabulary, log_probs, codes):
+            alpha.append(values[..., 0])
+        alpha = np.concatenate(alpha)
         beta = np.full((n + 1, rows), -np.inf)
         beta[n] = 0.0
-        longest = max((length for _, length in edges), default=0)
-        for start in range(n - 1, -1, -1):
-            for length in range(1, min(longest, n - start) + 1):
-                ids = edges.get((start + length, length))
-                if ids is None:
-                    continue
-                step = log_probs[ids, 0] + beta[start + length]
-                step[ids < 0] = -np.inf
-                beta[start] = np.logaddexp(beta[start], step)
-                used = np.exp(alpha[start] + step - alpha[n])
-                fits = ids >= 0
-                for column in range(counts.shape[1]):
-                    out[:, column] += np.bincount(ids[fits], used[fits] * counts[word[chosen[fits]], column], len(out))
+        for at in reversed(range(0, n, STRETCH)):
+            if n > STRETCH:
+                edges = _edges(vocabulary, codes[:, at:at + STRETCH + vocabulary.longest - 1])
+            longest = max((length for _, length in edges), default=0)
+            for start in range(min(at + STRETCH, n) - 1, at - 1, -1):
+                for length in range(1, min(longest, n - start) + 1):
+                    ids = edges.get((start - at + length, length))
+                    if ids is None:
+                        continue
+                    step = log_probs[ids, 0] + beta[start + length]
+                    step[ids < 0] = -np.inf
+                    beta[start] = np.logaddexp(beta[start], step)
+                    used = np.exp(alpha[start] + step - alpha[n])
+                    fits = ids >= 0
+                    for column in range(counts.shape[1]):
+                        out[:, column] += np.bincount(ids[fits], used[fits] * counts[chosen[fits], column], len(out))
     return out
 
 

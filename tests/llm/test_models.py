@@ -29,6 +29,16 @@ def test_forward_sums_every_segmentation():
     assert np.allclose(found, [math.log(total(lattice.WORD_START + w)) for w in words])
 
 
+def test_long_words_are_summed_whole(monkeypatch):
+    vocabulary = lattice.load_vocabulary(language_id.vocabulary_file())
+    log_probs, words = vocabulary.prior()[:, None], ["donaudampfschifffahrtsgesellschaft" * 30, "日本語の文章" * 70, "there", "x" * 256]
+    found = lattice.word_log_probs(vocabulary, log_probs, words)
+    used = lattice.expected_counts(vocabulary, log_probs, words, np.ones((len(words), 1)))
+    monkeypatch.setattr(lattice, "STRETCH", 10_000)
+    assert np.allclose(found, lattice.word_log_probs(vocabulary, log_probs, words), rtol=1e-12)
+    assert np.allclose(used, lattice.expected_counts(vocabulary, log_probs, words, np.ones((len(words), 1))))
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     truth = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "lang")
     row = jobs.predict_languages(spark, sf001).filter("held_out").join(truth, "doc_id").agg(
