@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from safetyloom.llm.columns import materialise
+from safetyloom.llm.columns import materialise, schema_with
 from safetyloom.llm.components import connected_components
 from safetyloom.llm.golay import fuzzy_keys
 
@@ -119,6 +119,20 @@ def links(distinct: DataFrame, crowded: int = 32) -> DataFrame:
     return pairs.union(stars).distinct()
 
 
+def _groups(documents: DataFrame, shingle: int, doc_id: str, text: str) -> DataFrame:
+    """Rows (``doc_id``, ``fingerprint``, ``component_id``, ``leader``): the last is a fingerprint of the document that names the group."""
+    spark = documents.sparkSession
+    prints = materialise(spark, fingerprints(documents, shingle, doc_id, text), "simhash")
+    distinct = materialise(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
+    roots = materialise(spark, connected_components(links(distinct.select("fingerprint"))), "simhash_roots")
+    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    named = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.min_by("fingerprint", "first_id").alias("leader"))
+    labels = rooted.join(named, "root").select("fingerprint", "component_id", "leader")
+    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "leader")
+
+
 def group_near_duplicates(documents: DataFrame, shingle: int = 3, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Rows (``doc_id``, ``fingerprint``, ``component_id``), one per document.
@@ -128,27 +142,34 @@ def group_near_duplicates(documents: DataFrame, shingle: int = 3, doc_id: str =
     included.  Null and empty texts share the fingerprint 0 and are linked
     like any other.  Rows without an id belong to a group but never name it.
     """
-    spark = documents.sparkSession
-    prints = materialise(spark, fingerprints(documents, shingle, doc_id, text), "simhash")
-    distinct = materialise(spark, prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash_distinct")
-    roots = materialise(spark, connected_components(links(distinct.select("fingerprint"))), "simhash_roots")
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
-    named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _groups(documents, shingle, doc_id, text).drop("leader")
+
+
+def _with_fingerprint(documents: DataFrame, shingle: int, text: str) -> DataFrame:
+    """``documents`` with the column ``_fingerprint``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([simhash(t, shingle) for t in batch[text].to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, prints], names=[*batch.schema.names, "_fingerprint"])
+
+    return documents.mapInArrow(run, schema_with(documents, _fingerprint="long"))
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each group of near-duplicates, that of the smallest id.
 
-    Of rows that repeat an id, one stays.  Rows without an id cannot stand for a group and all stay.
+    Different texts that share an id are told apart by their fingerprints, so
+    each group keeps its row.  Rows without an id cannot stand for a group and all stay.
     """
-    groups = materialise(documents.sparkSession, group_near_duplicates(documents, shingle, doc_id, text), "near_duplicates")
+    groups = materialise(documents.sparkSession, _groups(documents, shingle, doc_id, text), "near_duplicates")
     others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    kept = documents.join(others, doc_id, "left_anti").select(documents.columns)
     repeated = groups.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select(F.col("doc_id").alias(doc_id))
+    kept = documents.join(others, doc_id, "left_anti").select(documents.columns)
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, doc_id, "left_semi").dropDuplicates([doc_id]).select(documents.columns)
+    leaders = groups.filter("doc_id = component_id AND fingerprint = leader").select(
+        F.col("doc_id").alias(doc_id), F.col("fingerprint").alias("_fingerprint"))
+    shared = documents.join(repeated, doc_id, "left_semi").select(documents.columns)
+    once = (_with_fingerprint(shared, shingle, text).join(leaders, [doc_id, "_fingerprint"], "left_semi")
+            .dropDuplicates([doc_id, "_fingerprint"]).select(documents.columns))
     return kept.join(repeated, doc_id, "left_anti").select(documents.columns).union(once)

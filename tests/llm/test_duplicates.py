@@ -69,3 +69,10 @@ def test_one_document_of_each_group_stays(spark):
     ids = sorted(r["doc_id"] for r in kept.collect())
     assert 9 in ids and 11 not in ids and len(texts) - 1 in ids and len(ids) == len(set(ids))
     assert 0 in ids and 1 not in ids and 8 not in ids
+
+
+def test_texts_that_share_an_id_each_keep_their_group(spark):
+    first, second, third = ("the river runs past the old mill", "bridges of stone outlast bridges of wood", "nobody counted the boats that night")
+    rows = [(1, first), (7, first), (7, second), (7, third), (7, third), (9, second)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(1, first), (7, second), (7, third)])
