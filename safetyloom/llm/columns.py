@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,3 +45,9 @@ def sample_by_key(frame: DataFrame, key: str, most: int) -> DataFrame:
     """The rows of ``frame`` whose ``key`` is among the ``most`` keys of lowest hash; independent of order and layout."""
     chosen = frame.filter(F.col(key).isNotNull()).select(key).distinct().orderBy(F.xxhash64(key), key).limit(most)
     return frame.join(F.broadcast(chosen), key)
+
+
+def lower_letters(text: Column) -> Column:
+    """``text`` with A to Z in lower case and every other character as it was."""
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from safetyloom.llm import (byte_bpe, decontamination, language_id, lattice_lm, line_cleaning, near_duplicates,
-                            passage_quality, personal_data, token_counts, token_store)
+                            passage_quality, personal_data, repeated_lines, token_counts, token_store)
 from safetyloom.llm.columns import id_bucket, new_run_dir, read_corpus, sample_by_key
 
 #: Most labelled documents that the language model and the quality scorer learn from.
@@ -97,3 +97,9 @@ def store_tokens(spark: SparkSession, root: str) -> DataFrame:
     token_store.write_store(read_corpus(spark, root, "documents"), token_counts.tokenizer_file("word_bpe_49k.json"), path, end_id=1)
     return token_store.read_store(spark, path).select(
         "doc_id", "start", (F.length("token_ids") / 4).cast("long").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32"))
+
+
+def drop_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of every document, how many of them ten documents or more share, and a checksum of the text without those."""
+    cleaned = repeated_lines.drop_shared_lines(read_corpus(spark, root, "documents").select("doc_id", "text"), most_documents=9)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
