@@ -48,6 +48,22 @@ SELECT event_date, patient_id,
 FROM silver WHERE severity IN ('severe', 'life-threatening') OR outcome = 'fatal'
 GROUP BY ALL"""
 
+# What became of the reports received on each day.
+RUN_DAILY_SURVEILLANCE = f"""
+WITH {_SILVER},
+r AS (SELECT CAST(received_at AS DATE) AS received_day, count(*) AS received,
+             count(*) FILTER (WHERE NOT coalesce(trim(severity) <> '' AND trim(event_type) <> ''
+                 AND regexp_full_match(event_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                 AND CAST(try_strptime(event_date, '%Y-%m-%d') AS DATE) <= DATE '2026-03-15'
+                 AND days_to_onset >= 0, false)) AS rejected
+      FROM adverse_events GROUP BY ALL),
+a AS (SELECT CAST(received_at AS DATE) AS received_day, count(*) AS accepted,
+             count(*) FILTER (WHERE severity IN ('severe', 'life-threatening') OR outcome = 'fatal') AS alerts
+      FROM silver GROUP BY ALL)
+SELECT r.received_day, received, rejected, received - rejected - coalesce(accepted, 0) AS duplicates,
+       coalesce(accepted, 0) AS accepted, coalesce(alerts, 0) AS alerts
+FROM r LEFT JOIN a ON r.received_day IS NOT DISTINCT FROM a.received_day"""
+
 BLACKOUT_BACKLOG = """
 WITH b AS (SELECT received_at,
                   CASE WHEN hour(received_at) >= 22 THEN CAST(received_at AS DATE) + 1
@@ -93,6 +109,7 @@ SELECT f.vendor, f.arrival_month, f.field_name, CAST(f.n AS BIGINT) AS payloads_
 FROM f JOIN t USING (vendor, arrival_month)"""
 
 STREAMS_SQL = {
+    "run_daily_surveillance": RUN_DAILY_SURVEILLANCE,
     "silver_events": SILVER_EVENTS,
     "gold_daily_severity": GOLD_DAILY_SEVERITY,
     "gold_daily_drug_rates": GOLD_DAILY_DRUG_RATES,

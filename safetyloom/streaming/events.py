@@ -1,29 +1,34 @@
-"""The adverse-event stream: bronze ingest, silver events and gold daily tables.
-
-Bronze is an append-only Parquet sink whose checkpoint and commit log give
-exactly-once files across restarts.  Silver and gold are maintained by one
-``foreachBatch`` step: each micro-batch is validated (rejects go to a
-quarantine folder per batch), reduced to one winner per event_id, merged
-with the silver rows it competes with, and the event days it touched are
-rewritten in silver and recomputed in every gold table.  No event-time
-watermark gates validity, so a future-dated or malformed report is simply
+"""The adverse-event stream: bronze rows, silver events and gold daily tables, one batch at a time.
+
+Every micro-batch passes through three layers.  Bronze keeps its rows as they
+came; silver is made from the written bronze rows, gold from the written silver
+rows.  All tables only ever grow (``BatchTables``), so a batch writes about as much
+as it received, however old the reports are that arrive in it:
+
+* silver holds each report that became the winner of its event_id, with what it
+  ``replaced``; a row that a later batch replaced is left out when silver is read
+* gold holds by how much a batch changed each daily figure; reading adds them up
+
+No event-time watermark gates validity, so a future-dated or malformed report is simply
 quarantined and never holds back the reports behind it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safetyloom import AS_OF
 from safetyloom.functions.rules import is_fatal, is_serious
 from safetyloom.operators.cleaning import EVENT_COLUMNS, EVENT_WINNER_ORDER, tag_adverse_events
 from safetyloom.operators.dedupe import keep_first
-from safetyloom.sources.partitions import read_rows, replace_partitions
-from safetyloom.sources.tables import FILE_COL, ROW_COL
+from safetyloom.sources.tables import FILE_COL
+from safetyloom.streaming.batches import BATCH, BatchTables
+from safetyloom.streaming.hours import ClosingTime, OperatingHours
 
 SILVER_COLUMNS = ["event_id", "patient_id", "drug_id", "drug_name", "drug_class", "event_date", "event_type",
                   "severity", "outcome", "reporter_type", "days_to_onset", "received_at", "age", "gender",
@@ -73,109 +78,129 @@ def active_rx_on(pairs: DataFrame, deltas: DataFrame) -> DataFrame:
             .select(F.col("day").alias("event_date"), "drug_id", "active_rx"))
 
 
-def daily_severity(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("event_date", "severity").agg(F.count(F.lit(1)).alias("event_count"))
+def _one() -> Column:
+    return F.lit(1)
 
 
-def daily_drug_rates(silver: DataFrame, deltas: DataFrame) -> DataFrame:
-    counts = silver.groupBy("event_date", "drug_id").agg(F.count(F.lit(1)).alias("event_count"))
-    active = active_rx_on(counts.select("event_date", "drug_id"), deltas)
-    return (counts.join(active, ["event_date", "drug_id"], "left")
-            .select("event_date", "drug_id", "event_count",
-                    F.coalesce("active_rx", F.lit(0)).cast("long").alias("active_rx"))
-            .withColumn("events_per_active_rx",
-                        F.when(F.col("active_rx") > 0, F.col("event_count") / F.col("active_rx"))))
+def _alert() -> Column:
+    return is_serious() | is_fatal()
 
 
-def high_risk_patients(silver: DataFrame) -> DataFrame:
-    flagged = silver.filter(is_serious() | is_fatal())
-    return (flagged.groupBy("event_date", "patient_id")
-            .agg(F.sum(F.when(is_serious(), 1).otherwise(0)).cast("long").alias("serious_events"),
-                 F.sum(F.when(is_fatal(), 1).otherwise(0)).cast("long").alias("fatal_events"))
-            .withColumn("any_fatal", F.col("fatal_events") > 0))
+# Daily figures of the gold tables: the keys, and what one event adds to each.
+GOLD = {
+    "gold_daily_severity": (["event_date", "severity"], {"event_count": _one}),
+    "gold_daily_drug_rates": (["event_date", "drug_id"], {"event_count": _one}),
+    "gold_high_risk_patients": (["event_date", "patient_id"], {"serious_events": is_serious, "fatal_events": is_fatal}),
+}
 
+# What a replaced event is remembered by: enough to take it out of silver and of every daily figure.
+_REPLACED = [BATCH, "event_date", "drug_id", "patient_id", "severity", "outcome", "received_at"]
+_ORDER = [*EVENT_WINNER_ORDER, "drug_name", "event_date"]
 
-GOLD_TABLES = ("gold_daily_severity", "gold_daily_drug_rates", "gold_high_risk_patients")
 
-# Silver and gold tables are partitioned by event month: a batch rewrites the
-# months its reports fall in (late reports touch a few old months), and a
-# month-sized partition keeps files large where a day-sized one would not.
-PART = "event_month"
+def changed_figures(accepted: DataFrame, keys: list[str], figures: dict[str, Callable[[], Column]]) -> DataFrame:
+    """By how much the silver rows of a batch change ``figures``: new events count up, the ones they replaced down."""
+    columns = [c for c in _REPLACED if c != BATCH]
+    new = accepted.select(*columns, F.lit(1).alias("sign"))
+    old = accepted.filter("replaced IS NOT NULL").select(*[F.col(f"replaced.{c}") for c in columns], F.lit(-1).alias("sign"))
+    both = new.unionByName(old).withColumn("received_day", F.to_date("received_at"))
+    return both.groupBy(*keys).agg(*[F.sum(F.coalesce(each().cast("int"), F.lit(0)) * F.col("sign")).cast("long").alias(name)
+                                     for name, each in figures.items()])
 
 
-def _with_part(df: DataFrame) -> DataFrame:
-    return df.withColumn(PART, F.trunc("event_date", "month"))
-
-
-@dataclass
 class EventPipeline:
-    """Silver and gold maintenance for one output folder; ``process`` is the foreachBatch function."""
+    """All layers below one folder; ``process`` takes one batch of the stream through them.
 
-    spark: SparkSession
-    out: str
-    patients: DataFrame
-    drugs: DataFrame
-    rx_deltas: DataFrame
-    as_of: str = AS_OF
+    With a ``clock`` (a function that returns the present time, with its time zone), nothing is
+    processed or written outside ``hours``, nor in the last ``margin`` before closing,
+    which leaves a write that has begun the time to end.
+    """
 
-    def path(self, name: str) -> str:
-        return f"{self.out}/{name}"
+    def __init__(self, spark: SparkSession, out: str, patients: DataFrame, drugs: DataFrame, rx_deltas: DataFrame,
+                 as_of: str = AS_OF, clock: Callable[[], dt.datetime] | None = None,
+                 hours: OperatingHours = OperatingHours(), margin: dt.timedelta = dt.timedelta(minutes=5)):
+        self.patients, self.drugs, self.rx_deltas, self.as_of = patients, drugs, rx_deltas, as_of
+        self.closing = ClosingTime(clock, hours, margin)
+        self.tables = BatchTables(spark, out, self.closing)
 
     def _enrich(self, events: DataFrame) -> DataFrame:
         pts = self.patients.select("patient_id", "age", "gender", "country")
         drugs = self.drugs.select("drug_id", "drug_class")
-        enriched = events.join(pts, "patient_id", "left").join(drugs, "drug_id", "left")
-        return _with_part(enriched.select(*SILVER_COLUMNS))
+        return events.join(pts, "patient_id", "left").join(drugs, "drug_id", "left").select(*SILVER_COLUMNS, "replaced")
+
+    def silver(self) -> DataFrame | None:
+        """The present winner of every event_id, with the batch that brought it."""
+        accepted = self.tables.read("silver_events")
+        if accepted is None:
+            return None
+        gone = accepted.filter("replaced IS NOT NULL").select(F.col("event_id").alias("_id"), F.col("replaced.batch").alias("_batch"))
+        return accepted.join(gone, F.col("event_id").eqNullSafe(F.col("_id")) & (F.col(BATCH) == F.col("_batch")), "left_anti")
+
+    def _winners(self, valid: DataFrame) -> DataFrame:
+        """The reports of a batch that win their event_id, also against earlier batches, with what they replace."""
+        fresh = keep_first(valid.withColumn("event_date", F.col("event_day")).select(*EVENT_COLUMNS), ["event_id"], _ORDER)
+        current = self.silver()
+        if current is None:
+            kinds = "struct<batch:int,event_date:date,drug_id:string,patient_id:string,severity:string,outcome:string,received_at:timestamp>"
+            return fresh.withColumn("replaced", F.lit(None).cast(kinds))
+        held = current.select(F.col("event_id").alias("_id"), F.struct(*_ORDER).alias("_held"), F.struct(*_REPLACED).alias("replaced"))
+        rivals = fresh.join(held, F.col("event_id").eqNullSafe(F.col("_id")), "left")
+        return rivals.filter(F.col("_held").isNull() | (F.struct(*_ORDER) < F.col("_held"))).drop("_id", "_held")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_adverse_events(batch, self.as_of).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (tagged.filter(F.col("failed_rule").isNotNull()).select(*EVENT_COLUMNS, "failed_rule")
-             .write.mode("overwrite").parquet(f"{self.path('quarantine')}/batch_id={batch_id}"))
-            valid = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule")
-            winners = keep_first(valid, ["event_id"], EVENT_WINNER_ORDER + [FILE_COL, ROW_COL])
-            fresh = self._enrich(winners.drop("event_date", FILE_COL, ROW_COL)
-                                 .withColumnRenamed("event_day", "event_date"))
-            self._merge(fresh, batch_id)
-        finally:
-            tagged.unpersist()
-
-    def _merge(self, fresh: DataFrame, batch_id: int) -> None:
-        silver_path = self.path("silver_events")
-        current = read_rows(self.spark, silver_path)
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
-        if current is None:
-            touched = fresh.select(PART).distinct()
-            content = fresh
-        else:
-            prior = current.join(fresh.select("event_id"), "event_id", "left_semi")
-            touched = fresh.select(PART).union(prior.select(PART)).distinct()
-            # One row per calendar month: bounded by the span of event dates, not by the data.
-            in_touched = current.join(F.broadcast(touched), PART, "left_semi")
-            content = keep_first(in_touched.unionByName(fresh), ["event_id"], EVENT_WINNER_ORDER)
-        touched = touched.persist(StorageLevel.MEMORY_AND_DISK)
-        stage = f"{self.path('_stage')}/batch={batch_id}"
-        replace_partitions(self.spark, silver_path, content, PART, touched, f"{stage}/silver")
-        fresh.unpersist()
-        written = read_rows(self.spark, silver_path)
-        if written is None:
-            touched.unpersist()
+        """Take one batch of raw reports through all layers."""
+        if batch_id <= self.tables.last():
             return
-        silver = written.join(F.broadcast(touched), PART, "left_semi")
-        gold = {
-            "gold_daily_severity": daily_severity(silver),
-            "gold_daily_drug_rates": daily_drug_rates(silver, self.rx_deltas),
-            "gold_high_risk_patients": high_risk_patients(silver),
-        }
-        for name, frame in gold.items():
-            replace_partitions(self.spark, self.path(name), _with_part(frame), PART, touched, f"{stage}/{name}")
-        touched.unpersist()
-
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
+        write = self.tables.write
+        bronze = write("bronze_events", bronze_frame(batch), batch_id)
+        tagged = tag_adverse_events(bronze, self.as_of)
+        rejected = write("quarantine", tagged.filter("failed_rule IS NOT NULL").select(*EVENT_COLUMNS, "failed_rule"), batch_id)
+        accepted = write("silver_events", self._enrich(self._winners(tagged.filter("failed_rule IS NULL"))), batch_id)
+        for name, (keys, figures) in GOLD.items():
+            write(name, changed_figures(accepted, keys, figures), batch_id)
+        day = F.to_date("received_at").alias("received_day")
+        kept = changed_figures(accepted, ["received_day"], {"accepted": _one, "alerts": _alert})
+        write("received_reports", bronze.groupBy(day).agg(F.count("*").alias("received")).unionByName(
+            rejected.groupBy(day).agg(F.count("*").alias("rejected")), True).unionByName(kept, True), batch_id)
+        self.tables.log(batch_id)
+
+    def run(self, stream: DataFrame, checkpoint: str) -> bool:
+        """Process what has arrived; False if the service closed before the end.  The next run goes on from there."""
+        if self.closing.reached():
+            return False
         query = (stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
-        query.awaitTermination()
-
-    def table(self, name: str, columns: list[str]) -> DataFrame:
-        rows = read_rows(self.spark, self.path(name))
-        return rows.select(*columns)
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if not self.closing.stopped:
+                raise
+        return not self.closing.stopped
+
+    def _figures(self, name: str) -> DataFrame:
+        keys, figures = GOLD[name]
+        total = self.tables.read(name).groupBy(*keys).agg(*[F.sum(f).cast("long").alias(f) for f in figures])
+        return total.filter(F.greatest(*figures, F.lit(0)) > 0)
+
+    def daily_severity(self) -> DataFrame:
+        """Daily silver events per severity."""
+        return self._figures("gold_daily_severity")
+
+    def daily_drug_rates(self) -> DataFrame:
+        """Daily silver events per drug, over the prescriptions of the drug active on the day."""
+        counts = self._figures("gold_daily_drug_rates")
+        active = active_rx_on(counts.select("event_date", "drug_id"), self.rx_deltas)
+        return (counts.join(active, ["event_date", "drug_id"], "left")
+                .select("event_date", "drug_id", "event_count", F.coalesce("active_rx", F.lit(0)).cast("long").alias("active_rx"))
+                .withColumn("events_per_active_rx", F.when(F.col("active_rx") > 0, F.col("event_count") / F.col("active_rx"))))
+
+    def high_risk_patients(self) -> DataFrame:
+        """Patients per day with a serious or fatal silver event."""
+        return self._figures("gold_high_risk_patients").withColumn("any_fatal", F.col("fatal_events") > 0)
+
+    def received_reports(self) -> DataFrame:
+        """What became of the reports received on each day: rejected, lost to another report of the same event, or accepted."""
+        sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("received", "rejected", "accepted", "alerts")]
+        days = self.tables.read("received_reports").groupBy("received_day").agg(*sums)
+        return days.select("received_day", "received", "rejected", (F.col("received") - F.col("rejected") - F.col("accepted")).alias(
+            "duplicates"), "accepted", "alerts")

@@ -9,6 +9,7 @@ the reports that arrived in between.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from zoneinfo import ZoneInfo
 
@@ -48,6 +49,29 @@ class OperatingHours:
         return F.when(self.in_blackout(ts), F.to_utc_timestamp(self.release_local(ts), self.time_zone)).otherwise(ts)
 
 
+class ServiceClosed(Exception):
+    """Raised by work that would run past closing time."""
+
+
+class ClosingTime:
+    """Call it before each step of some work: raises ``ServiceClosed`` when the service is closed or closes within ``margin``.
+
+    Without a clock the service is always open.
+    """
+
+    def __init__(self, clock: Callable[[], dt.datetime] | None, hours: OperatingHours, margin: dt.timedelta):
+        self.clock, self.hours, self.margin, self.stopped = clock, hours, margin, False
+
+    def reached(self) -> bool:
+        now = self.clock() if self.clock else None
+        self.stopped = now is not None and not (self.hours.is_open(now) and self.hours.is_open(now + self.margin))
+        return self.stopped
+
+    def __call__(self) -> None:
+        if self.reached():
+            raise ServiceClosed
+
+
 def _minutes_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(60_000_000.0)
 
