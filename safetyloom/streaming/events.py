@@ -27,7 +27,7 @@ from safetyloom.functions.rules import is_fatal, is_serious
 from safetyloom.operators.cleaning import EVENT_COLUMNS, EVENT_WINNER_ORDER, tag_adverse_events
 from safetyloom.operators.dedupe import keep_first
 from safetyloom.sources.tables import FILE_COL
-from safetyloom.streaming.batches import BATCH, BatchTables
+from safetyloom.streaming.batches import BatchTables, present, winners
 from safetyloom.streaming.hours import ClosingTime, OperatingHours
 
 SILVER_COLUMNS = ["event_id", "patient_id", "drug_id", "drug_name", "drug_class", "event_date", "event_type",
@@ -94,15 +94,14 @@ GOLD = {
 }
 
 # What a replaced event is remembered by: enough to take it out of silver and of every daily figure.
-_REPLACED = [BATCH, "event_date", "drug_id", "patient_id", "severity", "outcome", "received_at"]
+_REPLACED = ["event_date", "drug_id", "patient_id", "severity", "outcome", "received_at"]
 _ORDER = [*EVENT_WINNER_ORDER, "drug_name", "event_date"]
 
 
 def changed_figures(accepted: DataFrame, keys: list[str], figures: dict[str, Callable[[], Column]]) -> DataFrame:
     """By how much the silver rows of a batch change ``figures``: new events count up, the ones they replaced down."""
-    columns = [c for c in _REPLACED if c != BATCH]
-    new = accepted.select(*columns, F.lit(1).alias("sign"))
-    old = accepted.filter("replaced IS NOT NULL").select(*[F.col(f"replaced.{c}") for c in columns], F.lit(-1).alias("sign"))
+    new = accepted.select(*_REPLACED, F.lit(1).alias("sign"))
+    old = accepted.filter("replaced IS NOT NULL").select(*[F.col(f"replaced.{c}") for c in _REPLACED], F.lit(-1).alias("sign"))
     both = new.unionByName(old).withColumn("received_day", F.to_date("received_at"))
     return both.groupBy(*keys).agg(*[F.sum(F.coalesce(each().cast("int"), F.lit(0)) * F.col("sign")).cast("long").alias(name)
                                      for name, each in figures.items()])
@@ -131,21 +130,12 @@ class EventPipeline:
     def silver(self) -> DataFrame | None:
         """The present winner of every event_id, with the batch that brought it."""
         accepted = self.tables.read("silver_events")
-        if accepted is None:
-            return None
-        gone = accepted.filter("replaced IS NOT NULL").select(F.col("event_id").alias("_id"), F.col("replaced.batch").alias("_batch"))
-        return accepted.join(gone, F.col("event_id").eqNullSafe(F.col("_id")) & (F.col(BATCH) == F.col("_batch")), "left_anti")
+        return None if accepted is None else present(accepted, "event_id")
 
     def _winners(self, valid: DataFrame) -> DataFrame:
         """The reports of a batch that win their event_id, also against earlier batches, with what they replace."""
         fresh = keep_first(valid.withColumn("event_date", F.col("event_day")).select(*EVENT_COLUMNS), ["event_id"], _ORDER)
-        current = self.silver()
-        if current is None:
-            kinds = "struct<batch:int,event_date:date,drug_id:string,patient_id:string,severity:string,outcome:string,received_at:timestamp>"
-            return fresh.withColumn("replaced", F.lit(None).cast(kinds))
-        held = current.select(F.col("event_id").alias("_id"), F.struct(*_ORDER).alias("_held"), F.struct(*_REPLACED).alias("replaced"))
-        rivals = fresh.join(held, F.col("event_id").eqNullSafe(F.col("_id")), "left")
-        return rivals.filter(F.col("_held").isNull() | (F.struct(*_ORDER) < F.col("_held"))).drop("_id", "_held")
+        return winners(fresh, self.silver(), "event_id", _ORDER, _REPLACED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Take one batch of raw reports through all layers."""

@@ -16,6 +16,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from safetyloom.streaming.batches import BatchTables
+
 
 @dataclass(frozen=True)
 class OperatingHours:
@@ -89,10 +91,45 @@ def blackout_backlog(reports: DataFrame, hours: OperatingHours = OperatingHours(
                       (F.col("longest_wait_minutes") > retention_days * 1440.0).alias("over_retention"))
 
 
-def release_plan(reports: DataFrame, hours: OperatingHours = OperatingHours()) -> DataFrame:
-    """Each report with the time it may be processed and how long it waits for it."""
-    release = hours.release(F.col("received_at"))
-    return reports.select("ingest_id", "vendor", "received_at",
-                          hours.in_blackout(F.col("received_at")).alias("in_blackout"),
-                          release.alias("process_at"),
-                          _minutes_between(release, F.col("received_at")).alias("wait_minutes"))
+def with_release(reports: DataFrame, hours: OperatingHours = OperatingHours()) -> DataFrame:
+    """``reports`` with the time from which each may be processed (``process_at``) and how long it waits for it."""
+    arrived = F.col("received_at")
+    return reports.withColumns({"in_blackout": hours.in_blackout(arrived), "process_at": hours.release(arrived),
+                                "wait_minutes": _minutes_between(hours.release(arrived), arrived)})
+
+
+class AdmittedByClock:
+    """Processes arriving reports in small steps, each begun only while the service is open.
+
+    A step takes the reports that arrived after those of the last one, over a span of at most ``step`` and never
+    past the present time.  Where the steps have got to is written with their results, so
+    that the next run, after closing time or any other stop, goes on from there.
+    """
+
+    def __init__(self, tables: BatchTables, clock: Callable[[], dt.datetime], step: dt.timedelta):
+        self.tables, self.clock, self.step = tables, clock, step
+
+    def run(self, reports: DataFrame, process: Callable[[DataFrame], dict[str, DataFrame]]) -> None:
+        """Write the tables that ``process`` makes of each step's reports, until none are left or the service closes."""
+        done = self.tables.read("admitted")
+        upto = done.agg(F.max("upto")).first()[0] if done is not None else None
+        if upto is None:
+            first = reports.agg(F.min("received_at")).first()[0]
+            if first is None:
+                return
+            upto = first - dt.timedelta(microseconds=1)
+        while True:
+            now = self.clock().astimezone(dt.timezone.utc).replace(tzinfo=None)
+            end = min(upto + self.step, now)
+            if end <= upto:
+                return
+            batch = self.tables.last() + 1
+            arrived = reports.filter((F.col("received_at") > upto) & (F.col("received_at") <= end))
+            try:
+                for name, rows in process(arrived).items():
+                    self.tables.write(name, rows.withColumn("tick", F.lit(now)), batch)
+                self.tables.write("admitted", arrived.sparkSession.createDataFrame([(end,)], "upto timestamp"), batch)
+                self.tables.log(batch)
+            except ServiceClosed:
+                return
+            upto = end

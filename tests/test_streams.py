@@ -111,7 +111,9 @@ def test_vendor_parsing_odd_payloads(spark):
     rows = [(1, "src_09", dt.datetime(2025, 1, 1), '{"report_ref":"R1","days_to_onset":"12","reporter":{"a":1},"Severity":"x"}'),
             (2, "src_12", dt.datetime(2025, 1, 1), '{"report_ref":"R2","days_to_onset":"soon"}'),
             (3, "src_01", dt.datetime(2025, 1, 1), '{"report_ref":"R3",'),
-            (4, "src_01", dt.datetime(2025, 1, 1), '[1, 2]')]
+            (4, "src_01", dt.datetime(2025, 1, 1), '[1, 2]'),
+            *[(i, "src_01", dt.datetime(2025, 1, 1), text) for i, text in enumerate(
+                ['{"report_ref":"R1"}] junk', '{"a":1}} junk', '{"a":1},"q":{}', '{"a":1},{"b":2}', '{"a":1} {"b":2}', "7", ""], 5)]]
     df = spark.createDataFrame(rows, "ingest_id bigint, vendor string, received_at timestamp, payload string")
     parsed, rejected = V.parse_vendor_reports(df)
     got = {r["ingest_id"]: r for r in parsed.collect()}
@@ -119,7 +121,7 @@ def test_vendor_parsing_odd_payloads(spark):
     assert got[1]["days_to_onset"] == 12 and got[2]["days_to_onset"] is None
     assert json.loads(got[1]["rescued_data"]) == {"reporter": {"a": 1}, "Severity": "x"}
     assert got[1]["severity"] is None
-    assert sorted(r["ingest_id"] for r in rejected.collect()) == [3, 4]
+    assert sorted(r["ingest_id"] for r in rejected.collect()) == list(range(3, 12))
 
 
 def test_vendor_dedupe_keeps_first_arrival(spark, data_dir, tmp_path):
@@ -192,3 +194,25 @@ def test_late_report_audit_counts_first_arrivals(spark):
     got = [r.asDict() for r in late_report_audit(V.first_arrivals(parsed)).collect()]
     assert got == [{"vendor": "src_01", "arrival_month": dt.date(2025, 3, 1), "reports": 4, "dated_reports": 3,
                     "late_reports": 2, "late_pct": 66.67, "max_delay_days": 64}]
+
+
+def test_nothing_is_processed_while_closed_or_before_it_arrives(spark, data_dir, tmp_path):
+    root, out = os.path.join(data_dir, "odd"), str(tmp_path / "h")
+    reports = spark.read.parquet(f"{root}/vendor_reports.parquet").select(F.min("received_at"), F.max("received_at")).first()
+    now = [dt.datetime.combine(reports[0].date() + dt.timedelta(days=200), dt.time(21, 0), dt.timezone.utc)]
+
+    def clock():
+        now[0] += dt.timedelta(minutes=6)
+        return now[0]
+
+    hours, runs = H.OperatingHours("Asia/Tokyo"), 0
+    while now[0].date() <= reports[1].date() + dt.timedelta(days=1):
+        processed = streams.run_in_operating_hours(spark, root, clock, "Asia/Tokyo", out, dt.timedelta(days=70))
+        now[0] += dt.timedelta(days=150, hours=5)
+        runs += 1
+    processed = streams.run_in_operating_hours(spark, root, lambda: now[0].replace(hour=0), "Asia/Tokyo", out)
+    rows = processed.select("ingest_id", "received_at", "process_at", "tick").collect()
+    assert runs > 2 and all(r["received_at"] <= r["process_at"] <= r["tick"] for r in rows)
+    assert all(hours.is_open(r["tick"].replace(tzinfo=dt.timezone.utc)) for r in rows)
+    parsed, _ = V.parse_vendor_reports(spark.read.parquet(f"{root}/vendor_reports.parquet"))
+    assert sorted(r["ingest_id"] for r in rows) == sorted(r["ingest_id"] for r in parsed.collect())
