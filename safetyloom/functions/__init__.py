@@ -18,10 +18,10 @@ from safetyloom.functions.rules import (
     severity_score,
     weight_band,
 )
-from safetyloom.functions.text import normalise_term, normalise_words
+from safetyloom.functions.text import comparable, normalise_term, normalise_words
 
 __all__ = [
     "strict_date", "half_up_ratio", "half_up_round", "age_band", "event_month", "event_year",
     "is_fatal", "is_serious", "life_stage", "normalise_severity", "severity_rank",
-    "severity_score", "weight_band", "normalise_term", "normalise_words",
+    "severity_score", "weight_band", "normalise_term", "normalise_words", "comparable",
 ]

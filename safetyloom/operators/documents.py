@@ -1,9 +1,8 @@
 """Documents: class knowledge per drug, term mentions, entity resolution, export and inventory.
 
-Mention finding tokenises each document once, counts its word n-grams for
-the few phrase lengths the vocabulary has, and joins those counts with the
-vocabulary: one equi-join on the phrase instead of a scan of every term
-over every text.
+Phrases are found from their rarest word: only words of a text that are the rarest
+of some phrase leave the scan, each with its neighbours, which tell whether the
+rest of the phrase stands around it.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from safetyloom.functions.text import normalise_term, normalise_words
+from safetyloom.functions.text import comparable, normalise_term, normalise_words
 from safetyloom.vocab import CONDITION_NAMES, COUNTRIES, COUNTRY_ALIASES, GENDER_ALIASES, GENDERS
 
 
@@ -40,24 +39,95 @@ def mention_vocabulary(drugs: DataFrame, drug_classes: DataFrame, conditions: Da
             .withColumn("words", F.size(F.split("phrase", " "))))
 
 
-def _grams(words: Column, n: int) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - n)
-    return F.when(F.size(words) >= n,
-                  F.transform(starts, lambda i: F.array_join(F.slice(words, i + 1, n), " ")))
+def find_phrases(texts: DataFrame, phrases: DataFrame, key: str = "doc_id", words: str = "words") -> DataFrame:
+    """(``key``, ``phrase``, ``mentions``): how often each text has the words of a phrase one after another.
+
+    ``words`` is the text and ``phrase`` a phrase as words with one space between
+    them.  A phrase is looked up by the word that the fewest phrases share, so
+    common words bring up few candidates.  Overlapping mentions all count.
+    """
+    known = phrases.select("phrase").filter("phrase <> ''").distinct().select("phrase", F.split("phrase", " ").alias("parts"))
+    parts = known.select("phrase", "parts", F.posexplode("parts").alias("at", "word"))
+    shared = parts.groupBy("word").agg(F.count("*").alias("phrases"))
+    anchors = parts.join(shared, "word").groupBy("phrase").agg(
+        F.min(F.struct("phrases", (-F.length("word")).alias("short"), "at", "word")).alias("anchor"), F.first(F.size("parts")).alias("size"))
+    anchors = anchors.select("phrase", "size", "anchor.at", "anchor.word")
+    reach = anchors.agg(F.max("size")).first()[0] or 1
+
+    split = texts.select(key, F.split(words, " ").alias("w"))
+    around = F.transform(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.struct(
+        F.get("w", i).alias("word"), F.least(i, F.lit(reach - 1)).alias("before"),
+        F.slice("w", F.greatest(i - (reach - 2), F.lit(1)), F.lit(2 * reach - 1)).alias("near")))
+    placed = split.select(key, F.explode(around).alias("o")).select(key, "o.*")
+    start = F.col("before") - F.col("at")
+    spelt = F.array_join(F.slice("near", F.greatest(start, F.lit(0)) + 1, F.col("size")), " ")
+    return placed.join(anchors, "word").filter((start >= 0) & (spelt == F.col("phrase"))).groupBy(key, "phrase").agg(
+        F.count("*").alias("mentions"))
 
 
 def link_documents(documents: DataFrame, vocab: DataFrame) -> DataFrame:
     """Whole-word mentions of vocabulary phrases per document, overlapping occurrences counted."""
-    lengths = sorted(r["words"] for r in vocab.select("words").distinct().collect())
-    text = normalise_words(F.concat_ws(" ", F.col("title"), F.col("text")))
-    docs = documents.select("doc_id", F.split(text, " ").alias("w")).filter(F.size("w") > 0)
-    grams = None
-    for n in lengths:
-        g = docs.select("doc_id", F.explode(_grams(F.col("w"), n)).alias("phrase"))
-        grams = g if grams is None else grams.unionByName(g)
-    counts = grams.filter(F.col("phrase") != "").groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("n"))
-    return (counts.join(vocab.select("phrase", "kind", "value"), "phrase")
-            .groupBy("doc_id", "kind", "value").agg(F.sum("n").cast("long").alias("mentions")))
+    texts = documents.select("doc_id", normalise_words(F.concat_ws(" ", "title", "text")).alias("words"))
+    return (find_phrases(texts, vocab).join(vocab.select("phrase", "kind", "value"), "phrase")
+            .groupBy("doc_id", "kind", "value").agg(F.sum("mentions").cast("long").alias("mentions")))
+
+
+def signal_evidence(signals: DataFrame, drugs: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each pair of ``signals`` with what the documents say: on the drug's label, and in how many case reports and studies.
+
+    Drugs are mentioned by their own or their generic name.
+    """
+    names = drugs.select("drug_name", F.explode(F.array("drug_name", "generic_name")).alias("term"))
+    names = names.union(signals.select("drug_name", F.col("drug_name").alias("term"))).select("drug_name", comparable("term").alias("phrase"))
+    reactions = signals.select("event_type", comparable("event_type").alias("phrase")).distinct()
+    texts = documents.select("doc_id", comparable(F.concat_ws("\n", "title", "text")).alias("words"))
+    found = find_phrases(texts, names.select("phrase").union(reactions.select("phrase")))
+    kinds = documents.select("doc_id", "doc_type", "drug_id")
+    told = found.join(reactions, "phrase").select("doc_id", "event_type").join(kinds, "doc_id")
+    labels = told.filter("doc_type = 'drug_label'").join(drugs.select("drug_id", "drug_name"), "drug_id").select(
+        "drug_name", "event_type", F.lit(True).alias("on_label")).distinct()
+    about = found.join(names.distinct(), "phrase").select("doc_id", "drug_name").distinct()
+    reports = told.join(about, "doc_id").groupBy("drug_name", "event_type").agg(
+        *[F.count_if(F.col("doc_type") == kind).alias(name) for kind, name in (("case_report", "case_reports"), ("literature", "literature"))])
+    on_label = F.coalesce("on_label", F.lit(False))
+    return signals.join(labels, ["drug_name", "event_type"], "left").join(reports, ["drug_name", "event_type"], "left").select(
+        "drug_name", "event_type", "is_signal", on_label.alias("on_label"), F.coalesce("case_reports", F.lit(0)).alias("case_reports"),
+        F.coalesce("literature", F.lit(0)).alias("literature"), (F.col("is_signal") & ~on_label).alias("unlabelled_signal"))
+
+
+#: How case reports introduce the patient, the dose and the onset; the first of each counts.
+PATIENT = r"(?i)([0-9]+)-year-old (male|female) from ([\p{L} ]+) with a history of"
+DOSE, ONSET = r"(?i)([0-9]+(?:\.[0-9]+)?) mg", r"(?i)after ([0-9]+) days"
+
+
+def _found(pattern: str, group: int) -> Column:
+    return F.when(F.col("text").rlike(pattern), F.regexp_extract("text", pattern, group))
+
+
+def extract_case_reports(documents: DataFrame, links: DataFrame, events: DataFrame, patients: DataFrame) -> DataFrame:
+    """Facts stated in the free text of case reports, and the number of recorded events that each could describe.
+
+    Numbers too large for their type and countries that are not known give null.  ``links`` has the
+    terms that each document mentions.  Recorded events are counted per drug, event type and
+    kind of patient before they meet the reports.
+    """
+    country, _ = _resolve(_found(PATIENT, 3), COUNTRIES, COUNTRY_ALIASES)
+    dose = _found(DOSE, 1).try_cast("double")
+    facts = documents.filter("doc_type = 'case_report'").select(
+        "doc_id", "drug_id", _found(PATIENT, 1).try_cast("int").alias("age"),
+        F.when(F.lower(_found(PATIENT, 2)) == "male", "M").when(F.lower(_found(PATIENT, 2)) == "female", "F").alias("gender"),
+        country.alias("country"), F.when(dose < float("inf"), dose).alias("dosage_mg"), _found(ONSET, 1).try_cast("int").alias("days_to_onset"))
+    terms = links.groupBy("doc_id").agg(*[F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("value")))).alias(name)
+                                          for kind, name in (("event_type", "event_types"), ("condition", "conditions"))])
+    none = F.array().cast("array<string>")
+    facts = facts.join(terms, "doc_id", "left").withColumns({c: F.coalesce(c, none) for c in ("event_types", "conditions")})
+    alike = ["drug_id", "event_type", "age", "gender", "country"]
+    recorded = events.join(patients.select("patient_id", "age", "gender", "country"), "patient_id").groupBy(*alike).agg(F.count("*").alias("n"))
+    matching = facts.select("doc_id", *[c for c in alike if c != "event_type"], F.explode("event_types").alias("event_type")).join(
+        recorded, alike).groupBy("doc_id").agg(F.sum("n").alias("matching_events"))
+    return facts.join(matching, "doc_id", "left").select(
+        "doc_id", "drug_id", "age", "gender", "country", "dosage_mg", "days_to_onset", "event_types", "conditions",
+        F.coalesce("matching_events", F.lit(0)).cast("long").alias("matching_events"))
 
 
 def _resolve(raw: Column, canon: list[str], aliases: dict[str, str]) -> tuple[Column, Column]:
@@ -104,6 +174,7 @@ def _writer(root: str):
         from pyarrow import fs as pafs
 
         filesystem, base = pafs.FileSystem.from_uri(root)
+        filesystem.create_dir(f"{base}_unfinished", recursive=True)
         made = set()
         for pdf in batches:
             paths, sizes = [], []
@@ -114,9 +185,9 @@ def _writer(root: str):
                 if folder not in made:
                     filesystem.create_dir(folder, recursive=True)
                     made.add(folder)
-                # Write under a unique name, then rename onto the final name, so
-                # a retried or speculative task can only ever replace the file.
-                tmp = f"{folder}/.{doc_id}.{uuid.uuid4().hex}.tmp"
+                # Write under a unique name outside the exported folder, then rename onto the final name: a
+                # retried or speculative task can only ever replace the file, a killed one leaves none there.
+                tmp = f"{base}_unfinished/{uuid.uuid4().hex}"
                 with filesystem.open_output_stream(tmp) as out:
                     out.write(body)
                 filesystem.move(tmp, f"{base}/{rel}")

@@ -8,16 +8,29 @@ in about ``defect_rate`` of the rows, one defect per affected row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from safetyloom import AS_OF
+from safetyloom.operators.cleaning import canonical_country, canonical_gender
 from safetyloom.vocab import CONDITION_NAMES, COUNTRIES, FREQUENCIES, OUTCOMES, REPORTER_TYPES, SEVERITY_LEVELS
 
 _SCALE = 1 << 30
 
+#: Shares of the values that the generated tables draw.
+SHARES = {
+    "severity": dict(zip(SEVERITY_LEVELS, [0.4, 0.35, 0.2, 0.05])),
+    "outcome": dict(zip(OUTCOMES, [0.45, 0.25, 0.15, 0.05, 0.1])),
+    "frequency": dict(zip(FREQUENCIES, [0.45, 0.3, 0.15, 0.1])),
+    "country": {"US": 0.3, "UK": 0.12, "Germany": 0.1, "Japan": 0.1, "France": 0.08, "India": 0.08, "Brazil": 0.06, "Canada": 0.06,
+                "Australia": 0.05, "South_Korea": 0.05},
+}
+MEAN_AGE, AGE_SPREAD = 55, 18
+MEAN_ONSET, MEAN_TREATMENT = 14, 180
+
 
 def draw(seed: int, table: str, field: str, key: Column | None = None) -> Column:
     """A uniform number in [0, 1) fixed by (seed, table, field, row id)."""
@@ -32,6 +45,20 @@ def pick(values: list[str], u: Column) -> Column:
     return F.element_at(arr, (F.floor(u * len(values)) + 1).cast("int"))
 
 
+def normal(mean: float | Column, spread: float, u: Callable[[str], Column], field: str) -> Column:
+    """A normally distributed number, from two uniform draws."""
+    return mean + spread * F.sqrt(-2 * F.log(1 - u(f"{field}_distance"))) * F.cos(2 * F.pi() * u(f"{field}_angle"))
+
+
+def exponential(mean: float, u: Column) -> Column:
+    """An exponentially distributed number."""
+    return -mean * F.log(1 - u)
+
+
+def between(lowest: float, value: Column, highest: float) -> Column:
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def pick_weighted(values: list[str], weights: list[float], u: Column) -> Column:
     expr, acc = None, 0.0
     total = sum(weights)
@@ -49,13 +76,16 @@ def patients(spark: SparkSession, n: int, seed: int = 42, defect_rate: float = 0
     u = partial(draw, seed, "patients")
     d = u("defect")
     kind = F.floor(u("defect_kind") * 4)
-    gender = pick(["M", "F"], u("gender"))
-    gender = (F.when(u("spelling") < 0.01, pick(["male", "f", "M "], u("spelling_kind"))).otherwise(gender))
-    country = pick(COUNTRIES, u("country"))
-    country = F.when(u("country_spelling") < 0.01, pick(["us", "United States", " UK"], u("cs_kind"))).otherwise(country)
-    age = (18 + F.floor(u("age") * 72)).cast("int")
-    weight = F.round(45 + u("weight") * 75, 1)
-    enrolled = _day(-F.floor(u("enrolled") * 1460))
+    man = u("gender") < 0.5
+    other = u("spelling") < 0.01
+    gender = F.when(man, F.when(other, pick(["male", "M "], u("spelling_kind"))).otherwise("M")).otherwise(
+        F.when(other, pick(["female", "f"], u("spelling_kind"))).otherwise("F"))
+    country = pick_weighted(list(SHARES["country"]), list(SHARES["country"].values()), u("country"))
+    country = F.when(u("country_spelling") < 0.03, F.when(country == "US", pick(["us", "United States"], u("cs_kind"))).when(
+        country == "UK", " UK").otherwise(country)).otherwise(country)
+    age = F.floor(between(18, normal(MEAN_AGE, AGE_SPREAD, u, "age"), 95)).cast("int")
+    weight = F.round(between(40, normal(F.when(man, 75).otherwise(65), 15, u, "weight"), 150), 1)
+    enrolled = _day(-F.floor(u("enrolled") * 1095))
     future = _day(365 + F.floor(u("future") * 730))
     bad = d < defect_rate
     return spark.range(n).select(
@@ -67,6 +97,32 @@ def patients(spark: SparkSession, n: int, seed: int = 42, defect_rate: float = 0
         F.when(bad & (kind == 3), future).otherwise(enrolled).alias("enrollment_date"))
 
 
+#: Syllables and makers of invented drugs.
+_SYLLABLES = ["ba", "cor", "den", "fi", "gal", "hex", "lo", "mir", "nu", "pra", "ris", "sol", "tra", "vel", "xi", "zan"]
+_MAKERS = ["Alder Pharma", "Brightwell Labs", "Corvane", "Delmont Health", "Eastry Biotech"]
+
+
+def _drug_name(number: Column, last: str) -> Column:
+    """An invented name of at least four syllables that no other ``number`` has."""
+    syllables = F.array(*map(F.lit, _SYLLABLES))
+    digits = F.split(F.lpad(F.lower(F.hex(number)), 8, "0"), "")
+    name = F.array_join(F.transform(F.filter(digits, lambda d: d != ""), lambda d: F.get(
+        syllables, F.conv(d, 16, 10).cast("int"))), "")
+    return F.concat(F.initcap(F.regexp_replace(name, f"^({_SYLLABLES[0]}){{0,5}}", "")), F.lit(last))
+
+
+def drugs(spark: SparkSession, n: int, drug_classes: DataFrame, seed: int = 42) -> DataFrame:
+    """``n`` invented drugs, dealt out evenly over the classes."""
+    u = partial(draw, seed, "drugs")
+    names = [r["drug_class"] for r in drug_classes.select("drug_class").orderBy("drug_class").collect()]
+    return spark.range(n).select(
+        F.format_string("DRG-%03d", F.col("id") + 1).alias("drug_id"), _drug_name(F.col("id"), "ix").alias("drug_name"),
+        F.lower(_drug_name(F.col("id"), "ine")).alias("generic_name"), pick(_MAKERS, u("maker")).alias("manufacturer"),
+        F.get(F.array(*map(F.lit, names)), (F.col("id") % len(names)).cast("int")).alias("drug_class"),
+        pick_weighted(["oral", "subcutaneous", "intravenous"], [8, 1, 1], u("route")).alias("route"),
+        _day(-365 - F.floor(u("approved") * 7300)).alias("approved_date"))
+
+
 def _indexed(drugs: DataFrame, drug_classes: DataFrame) -> DataFrame:
     """Drugs with a 0-based index and their class's event terms (both fixed reference tables)."""
     idx = F.row_number().over(Window.orderBy("drug_id")) - 1
@@ -96,9 +152,12 @@ def adverse_events(spark: SparkSession, n: int, n_patients: int, drugs: DataFram
     delay_days = F.when(late, 30 + F.floor(u("delay") * 370)).otherwise(F.floor(u("delay") * 5))
     received = (F.to_timestamp(_day(event_off + delay_days)) + F.make_interval(
         hours=F.floor(u("hour") * 24).cast("int"), mins=F.floor(u("minute") * 60).cast("int")))
-    severity = pick_weighted(SEVERITY_LEVELS, [45, 30, 18, 7], u("severity"))
+    severity = pick_weighted(SEVERITY_LEVELS, list(SHARES["severity"].values()), u("severity"))
     severity = F.when(u("sev_case") < 0.02, F.concat(F.upper(severity), F.lit(" "))).otherwise(severity)
-    event_type = F.element_at("event_types", (F.floor(u("term") * F.size("event_types")) + 1).cast("int"))
+    # Most reactions are known for the drug's class; a fifth are any class's.
+    terms = [r["term"] for r in drug_classes.select(F.explode("event_types").alias("term")).distinct().orderBy("term").collect()]
+    event_type = F.when(u("of_class") < 0.8, F.element_at(
+        "event_types", (F.floor(u("term") * F.size("event_types")) + 1).cast("int"))).otherwise(pick(terms, u("any_term")))
     date = F.when(bad & (kind == 2), _day(365 + F.floor(u("future") * 730))).otherwise(_day(event_off))
     date = F.when(u("malformed") < 0.003, pick(["", "2025-13-40", "03/04/2025"], u("bad_form"))).otherwise(date)
     reused = F.format_string("AE-%010d", F.greatest(F.col("id") - 1 - F.floor(u("reuse") * 100), F.lit(0)))
@@ -107,9 +166,9 @@ def adverse_events(spark: SparkSession, n: int, n_patients: int, drugs: DataFram
         "patient_id", "drug_id", "drug_name", date.alias("event_date"),
         F.when(bad & (kind == 1), F.lit(None).cast("string")).otherwise(event_type).alias("event_type"),
         F.when(bad & (kind == 0), F.lit(None).cast("string")).otherwise(severity).alias("severity"),
-        pick_weighted(OUTCOMES, [55, 25, 10, 4, 6], u("outcome")).alias("outcome"),
+        pick_weighted(OUTCOMES, list(SHARES["outcome"].values()), u("outcome")).alias("outcome"),
         pick(REPORTER_TYPES, u("reporter")).alias("reporter_type"),
-        F.when(bad & (kind == 3), F.lit(-999)).otherwise((1 + F.floor(u("onset") * 180)).cast("int"))
+        F.when(bad & (kind == 3), F.lit(-999)).otherwise(F.greatest(F.floor(exponential(MEAN_ONSET, u("onset"))), F.lit(1)).cast("int"))
         .alias("days_to_onset"),
         received.alias("received_at"), u("copy").alias("_copy"))
     copies = rows.filter(F.col("_copy") < 0.005)
@@ -141,7 +200,7 @@ def prescriptions(spark: SparkSession, n: int, n_patients: int, drugs: DataFrame
     d, kind = u("defect"), F.floor(u("defect_kind") * 4)
     bad = d < defect_rate
     start_off = -F.floor(u("start") * 900)
-    length = 7 + F.floor(u("length") * 365)
+    length = F.floor(between(7, exponential(MEAN_TREATMENT, u("length")), 730))
     dose = F.round(F.col("dose_min") + u("dose") * (F.col("dose_max") - F.col("dose_min")), 1)
     return j.select(
         F.when(bad & (kind == 3), F.format_string("RX-%09d", F.greatest(F.col("id") - 1, F.lit(0))))
@@ -152,7 +211,32 @@ def prescriptions(spark: SparkSession, n: int, n_patients: int, drugs: DataFrame
         .otherwise(_day(start_off + length)).alias("end_date"),
         F.when(bad & (kind == 1), F.lit(None).cast("double")).when(bad & (kind == 2), F.lit(-100.0))
         .otherwise(dose).alias("dosage_mg"),
-        pick(FREQUENCIES, u("frequency")).alias("frequency"))
+        pick_weighted(FREQUENCIES, list(SHARES["frequency"].values()), u("frequency")).alias("frequency"))
+
+
+def expected_shares(drug_classes: DataFrame) -> list[tuple[str, str, str, float, Column, Column]]:
+    """(table, column, value, expected share, the value's test, the test of a valid value) of every distribution drawn above."""
+    severity = F.lower(F.trim("severity"))
+    readings = {"adverse_events": {"severity": severity, "outcome": F.col("outcome")}, "prescriptions": {"frequency": F.col("frequency")},
+                "patients": {"country": canonical_country("country")}}
+    checks = [(table, column, value, share, reading == value, reading.isin(*SHARES[column]))
+              for table, columns in readings.items() for column, reading in columns.items() for value, share in SHARES[column].items()]
+    onset, gender = F.col("days_to_onset"), canonical_gender("gender")
+    checks += [("adverse_events", "days_to_onset", f"<{MEAN_ONSET}", 0.632, onset < MEAN_ONSET, onset >= 0),
+               ("patients", "age", f"<{MEAN_AGE}", 0.5, F.col("age") < MEAN_AGE, F.col("age").isNotNull())]
+    checks += [("patients", "gender", value, 0.5, gender == value, gender.isNotNull()) for value in ("M", "F")]
+    names = [r["drug_class"] for r in drug_classes.select("drug_class").collect()]
+    return checks + [("drugs", "drug_class", name, 1 / len(names), F.col("drug_class") == name, F.col("drug_class").isNotNull()) for name in names]
+
+
+def observed_shares(table: DataFrame, name: str, drug_classes: DataFrame) -> DataFrame:
+    """Expected and observed shares of the values of generated table ``name``; each is counted in the same pass."""
+    checks = [c for c in expected_shares(drug_classes) if c[0] == name]
+    counts = [F.struct(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit(value).alias("value"),
+                       F.count("*").alias("table_rows"), F.lit(share).cast("double").alias("expected_share"),
+                       F.try_divide(F.count_if(hit & valid), F.count_if(valid)).alias("observed_share"))
+              for _, column, value, share, hit, valid in checks]
+    return table.agg(F.array(*counts).alias("checks")).select(F.inline("checks"))
 
 
 _FILLER = ["the", "patient", "was", "observed", "during", "follow", "up", "and", "no", "further", "change",

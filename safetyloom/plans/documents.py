@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from safetyloom.operators import documents as D
-from safetyloom.plans.inputs import raw
+from safetyloom.operators.narratives import case_narratives
+from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw
+from safetyloom.plans.reports import safety_signals
 from safetyloom.session import new_run_dir
 
 
@@ -21,6 +23,24 @@ def link_documents(spark: SparkSession, root: str) -> DataFrame:
     return D.link_documents(raw(spark, root, "safety_documents"), vocab)
 
 
+def signal_evidence(spark: SparkSession, root: str) -> DataFrame:
+    """Safety signals with the labels, case reports and studies that mention the reaction."""
+    return D.signal_evidence(safety_signals(spark, root).select("drug_name", "event_type", "is_signal"), raw(spark, root, "drugs"),
+                             raw(spark, root, "safety_documents"))
+
+
+def extract_case_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Structured records of the free-text case reports, with the number of recorded events that each could describe."""
+    return D.extract_case_reports(raw(spark, root, "safety_documents"), link_documents(spark, root), clean_events(spark, root),
+                                  clean_patients(spark, root))
+
+
+def write_case_narratives(spark: SparkSession, root: str) -> DataFrame:
+    """A full case report for every serious or fatal event, from the patient's own records."""
+    return case_narratives(clean_events(spark, root), clean_patients(spark, root), raw(spark, root, "drugs"), raw(spark, root, "drug_classes"),
+                           clean_prescriptions(spark, root), clean_conditions(spark, root))
+
+
 def match_entities(spark: SparkSession, root: str) -> DataFrame:
     """Canonical values of the raw country, gender and condition spellings."""
     return D.match_entities(raw(spark, root, "patients"), raw(spark, root, "conditions"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,29 +20,43 @@ SUMMARY_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.St
                                T.StructField("path", T.StringType())])
 
 
-def generate_safety_tables(spark: SparkSession, root: str, n_patients: int | None = None, seed: int = 42,
-                           out: str | None = None) -> DataFrame:
-    """Generate and write patients, drugs, adverse events, conditions and prescriptions; report their sizes.
-
-    Without ``n_patients`` the size follows the patient table under ``root``.
-    """
-    out = (out or new_run_dir(spark, "generate_safety_tables")).rstrip("/")
-    drugs, classes = raw(spark, root, "drugs"), raw(spark, root, "drug_classes")
+def write_safety_tables(spark: SparkSession, root: str, out: str, n_patients: int | None, n_drugs: int | None, seed: int) -> dict[str, str]:
+    """Generate all tables and write them below ``out``; their paths by name."""
+    classes = raw(spark, root, "drug_classes")
     n = n_patients if n_patients is not None else raw(spark, root, "patients").count()
+    write_parquet(G.drugs(spark, n_drugs if n_drugs is not None else raw(spark, root, "drugs").count(), classes, seed), f"{out}/drugs.parquet")
+    drugs = spark.read.parquet(f"{out}/drugs.parquet")
     tables = {
-        "drugs": drugs,
         "drug_classes": classes,
         "patients": G.patients(spark, n, seed),
         "adverse_events": G.adverse_events(spark, int(n * EVENTS_PER_PATIENT), n, drugs, classes, seed),
         "conditions": G.conditions(spark, int(n * CONDITIONS_PER_PATIENT), n, seed),
         "prescriptions": G.prescriptions(spark, int(n * PRESCRIPTIONS_PER_PATIENT), n, drugs, classes, seed),
     }
-    rows = []
     for name, df in tables.items():
-        path = f"{out}/{name}.parquet"
-        write_parquet(df, path)
-        rows.append((name, spark.read.parquet(path).count(), path))
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+        write_parquet(df, f"{out}/{name}.parquet")
+    return {name: f"{out}/{name}.parquet" for name in ("drugs", *tables)}
+
+
+def generate_safety_tables(spark: SparkSession, root: str, n_patients: int | None = None, seed: int = 42,
+                           out: str | None = None, n_drugs: int | None = None) -> DataFrame:
+    """Generate and write patients, drugs, adverse events, conditions and prescriptions; report their sizes.
+
+    Without ``n_patients`` and ``n_drugs`` the sizes follow the tables under ``root``.
+    """
+    out = (out or new_run_dir(spark, "generate_safety_tables")).rstrip("/")
+    paths = write_safety_tables(spark, root, out, n_patients, n_drugs, seed)
+    return spark.createDataFrame([(name, spark.read.parquet(path).count(), path) for name, path in paths.items()], SUMMARY_SCHEMA)
+
+
+def verify_generated_data(spark: SparkSession, root: str, n_drugs: int = 500, n_patients: int | None = None, seed: int = 42,
+                          out: str | None = None) -> DataFrame:
+    """Generate and write the safety tables, then compare the shares of their values with the intended ones."""
+    out = (out or new_run_dir(spark, "verify_generated_data")).rstrip("/")
+    paths, classes = write_safety_tables(spark, root, out, n_patients, n_drugs, seed), raw(spark, root, "drug_classes")
+    checked = [G.observed_shares(spark.read.parquet(paths[name]), name, classes)
+               for name in ("adverse_events", "prescriptions", "patients", "drugs")]
+    return reduce(DataFrame.unionByName, checked)
 
 
 def generate_documents(spark: SparkSession, root: str, case_reports: int | None = None, abstracts: int | None = None,

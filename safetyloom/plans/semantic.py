@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 from safetyloom.operators import joins as J
 from safetyloom.operators import reports as R
 from safetyloom.operators import semantic as SEM
+from safetyloom.operators.spelling import resolve_terms
 from safetyloom.plans import reports
 from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw
 
@@ -26,6 +29,15 @@ def metric_report(spark: SparkSession, root: str, measures: list[str] | None = N
                              req["filters"] if filters is None else filters)
 
 
+def resolve_search_terms(spark: SparkSession, root: str, max_distance: int = 2) -> DataFrame:
+    """The stored value nearest to each filter value that users typed."""
+    drugs = raw(spark, root, "drugs")
+    columns = {name: drugs for name in ("drug_name", "generic_name", "drug_class", "manufacturer")}
+    columns |= {"event_type": clean_events(spark, root), "condition_name": clean_conditions(spark, root)}
+    values = [table.select(F.lit(name).alias("column_name"), F.col(name).alias("value")).distinct() for name, table in columns.items()]
+    return resolve_terms(raw(spark, root, "search_terms"), reduce(DataFrame.unionByName, values), max_distance)
+
+
 # The business rules as SQL functions, for analysts and question-answering tools.
 SQL_FUNCTIONS = {
     "severity_score": ("s STRING", "DOUBLE",

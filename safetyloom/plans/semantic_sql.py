@@ -1,6 +1,6 @@
 """Independent SQL (DuckDB dialect) for the default metric report: 2025 events, serious rate and deaths by class and country."""
 
-from safetyloom.plans.report_sql import _CLEAN_PATIENTS, CLEAN_EVENTS, _ratio
+from safetyloom.plans.report_sql import _CLEAN_CONDITIONS, _CLEAN_PATIENTS, CLEAN_EVENTS, _ratio
 
 METRIC_REPORT = f"""
 WITH {CLEAN_EVENTS}, {_CLEAN_PATIENTS},
@@ -12,3 +12,18 @@ g AS (SELECT d.drug_class, cp.country, count(*) AS n,
 SELECT drug_class, country, CAST(n AS BIGINT) AS total_events, {_ratio('s', 'n', 2, 100)} AS serious_event_rate_pct,
        CAST(f AS BIGINT) AS fatal_event_count
 FROM g"""
+
+
+# Compares every distinct term with every stored value.
+RESOLVE_SEARCH_TERMS = f"""
+WITH {CLEAN_EVENTS}, {_CLEAN_CONDITIONS},
+stored AS (SELECT DISTINCT column_name, value, trim(regexp_replace(lower(value), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) AS word FROM (
+    SELECT 'drug_name' AS column_name, drug_name AS value FROM drugs UNION ALL SELECT 'generic_name', generic_name FROM drugs
+    UNION ALL SELECT 'drug_class', drug_class FROM drugs UNION ALL SELECT 'manufacturer', manufacturer FROM drugs
+    UNION ALL SELECT 'event_type', event_type FROM ae UNION ALL SELECT 'condition_name', condition_name FROM cc)),
+t AS (SELECT *, trim(regexp_replace(lower(term), '[^\\p{{L}}\\p{{Nd}}]+', ' ', 'g')) AS word FROM search_terms),
+m AS (SELECT term_id, value, levenshtein(t.word, s.word) AS distance FROM t JOIN stored s USING (column_name)
+      WHERE t.word <> '' AND s.word <> '' AND levenshtein(t.word, s.word) <= 2),
+b AS (SELECT term_id, min(value) AS value, CAST(distance AS INTEGER) AS distance, count(*) AS candidates
+      FROM (SELECT *, min(distance) OVER (PARTITION BY term_id) AS least FROM m) WHERE distance = least GROUP BY ALL)
+SELECT term_id, column_name, term, value, distance, coalesce(candidates, 0) AS candidates FROM t LEFT JOIN b USING (term_id)"""

@@ -39,9 +39,11 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("payload", S)),
     "safety_documents": _schema(("doc_id", S), ("doc_type", S), ("drug_id", S), ("title", S),
                                 ("text", S), ("created_date", S)),
+    "search_terms": _schema(("term_id", T.LongType()), ("column_name", S), ("term", S), ("asked_at", TS)),
 }
 
-RAW_TABLES = list(SCHEMAS)
+# What the users of the question interface typed is no table of the monitoring service itself.
+RAW_TABLES = [name for name in SCHEMAS if name != "search_terms"]
 
 # Column names of the stored row position added by ``read_table(..., with_position=True)``.
 FILE_COL, ROW_COL = "_file", "_row"

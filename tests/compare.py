@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["patients", "drugs", "drug_classes", "adverse_events", "conditions", "prescriptions",
-          "patient_changes", "vendor_reports", "safety_documents"]
+          "patient_changes", "vendor_reports", "safety_documents", "search_terms"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

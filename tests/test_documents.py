@@ -8,7 +8,7 @@ import re
 import pytest
 
 from safetyloom.plans import documents
-from safetyloom.plans.documents_sql import DOCUMENTS_SQL
+from safetyloom.plans.documents_sql import CASE_FACTS, DOCUMENTS_SQL
 from tests.compare import assert_same
 
 
@@ -81,3 +81,33 @@ def test_export_and_inventory(spark, data_dir, tmp_path):
     inv = {r["folder"]: r for r in documents.document_inventory(spark, root, str(tmp_path / "inv")).collect()}
     assert inv["TOTAL"]["file_count"] == len(manifest)
     assert inv["TOTAL"]["mib"] == pytest.approx(sum(m["bytes"] for m in manifest) / 1048576)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_narratives_state_every_fact(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    written = documents.write_case_narratives(spark, root)
+    assert_same(written.drop("narrative"), root, CASE_FACTS)
+    headings = ["Patient Information", "Drug Regimen", "Adverse Event Description", "Clinical Assessment", "Causality Assessment",
+                "Management and Outcome", "Reporter Comments"]
+    for row in written.limit(300).collect():
+        text = row["narrative"]
+        assert [line for line in text.split("\n") if line in headings] == headings
+        facts = [row[c] for c in ("event_id", "drug_name", "event_type", "severity", "outcome", "onset", "dosage_mg", "frequency")]
+        assert all(("unknown" if fact is None else str(fact)) in text for fact in [*facts, *row["medical_history"], *row["co_medication"]])
+
+
+def test_facts_of_odd_case_reports(spark):
+    from safetyloom.operators import documents as D
+    # Made-up reports: other letter case, two statements, an unknown country, numbers too large.
+    texts = ["A 61-Year-Old FEMALE from United States with a history of gout. A 20-year-old male from France with a history of gout. 2.5 MG, then 5 mg",
+             "99999999999-year-old male from Atlantis with a history of x after 99999999999 days", "a 30-year-old male from U.S. with a history of x",
+             "After 12 days, 007 mg", None]
+    docs = spark.createDataFrame([(str(i), "case_report", "D", t) for i, t in enumerate(texts)], "doc_id string, doc_type string, drug_id string, text string")
+    links = spark.createDataFrame([("0", "event_type", "rash"), ("0", "drug", "D")], "doc_id string, kind string, value string")
+    events = spark.createDataFrame([("p", "D", "rash"), ("p", "D", "rash"), ("q", "D", "rash"), ("p", "D", "fever")], "patient_id string, drug_id string, event_type string")
+    patients = spark.createDataFrame([("p", 61, "F", "US"), ("q", 61, "F", None)], "patient_id string, age int, gender string, country string")
+    found = {r["doc_id"]: tuple(r)[2:] for r in D.extract_case_reports(docs, links, events, patients).collect()}
+    none = (None,) * 5 + ([], [], 0)
+    assert found == {"0": (61, "F", "US", 2.5, None, ["rash"], [], 2), "1": (None, "M", *none[2:]), "2": none,
+                     "3": (None, None, None, 7.0, 12, [], [], 0), "4": none}

@@ -47,3 +47,18 @@ def test_draws_do_not_depend_on_partitioning(spark):
     one = spark.range(1000).repartition(1).select("id", G.draw(7, "t", "f").alias("u"))
     many = spark.range(1000).repartition(13).select("id", G.draw(7, "t", "f").alias("u"))
     assert rows_of(one.collect()) == rows_of(many.collect())
+
+
+def test_values_follow_their_shares(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    shares = generate.verify_generated_data(spark, root, n_patients=20_000).collect()
+    assert len(shares) == 4 + 5 + 1 + 4 + 1 + 2 + 10 + 10 and {r["table_rows"] for r in shares if r["table_name"] == "drugs"} == {500}
+    for r in shares:
+        error = 5 * (r["expected_share"] * (1 - r["expected_share"]) / r["table_rows"]) ** 0.5 + 0.001
+        assert abs(r["observed_share"] - r["expected_share"]) <= error, r
+
+
+def test_drugs_of_any_number_have_names_of_their_own(spark, data_dir):
+    drugs = G.drugs(spark, 70_000, spark.read.parquet(f"{data_dir}/odd/drug_classes.parquet"))
+    assert drugs.select("drug_name").distinct().count() == drugs.select("generic_name").distinct().count() == 70_000
+    assert drugs.dtypes == [(f.name, f.dataType.simpleString()) for f in SCHEMAS["drugs"]]
