@@ -49,6 +49,7 @@ class ByteBpe:
         # The same for two bytes, as a table.
         self._merged_bytes = np.array([[self._merged.get(int(a) << 32 | int(b), -1) for b in self._single]
                                        for a in self._single])
+        self._token_bytes = pa.array([self.tokens.get(rank, b"") for rank in range(max(self.tokens) + 1)], pa.large_binary())
         self._words = PieceMemo(self._encode_words, limit=250_000)
         self._pieces = PieceMemo(self._encode_pieces, limit=350_000)
 
@@ -132,10 +133,13 @@ class ByteBpe:
             out += [b"".join([known[p] for p in ps]) for ps in pieces]
         return out
 
-    def decode(self, ids: bytes | None) -> bytes:
-        """The bytes that the token ids stand for."""
-        tokens = self.tokens
-        return b"".join([tokens[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
+    def decode(self, packed: list[bytes | None]) -> pa.Array:
+        """The bytes that each row's token ids stand for, looked up for all rows at once."""
+        ends = np.cumsum([0, *[len(ids or b"") // 4 for ids in packed]])
+        found = self._token_bytes.take(pa.array(np.frombuffer(b"".join([ids or b"" for ids in packed]), "<u4")))
+        _, places, data = found.buffers()
+        borders = np.frombuffer(places, np.int64)[ends]
+        return pa.Array.from_buffers(pa.large_binary(), len(packed), [None, pa.py_buffer(borders.tobytes()), data]).cast(pa.binary())
 
 
 _coders: dict[bytes, ByteBpe] = {}
@@ -173,6 +177,6 @@ def decode_column(encoded: DataFrame, ranks: bytes, token_ids: str = "token_ids"
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = coder(shared.value).decode
         for batch in batches:
-            yield with_columns(batch, decoded=pa.array(map(decode, batch[token_ids].to_pylist()), pa.binary()))
+            yield with_columns(batch, decoded=decode(batch[token_ids].to_pylist()))
 
     return encoded.mapInArrow(run, schema_with(encoded, decoded="binary"))
