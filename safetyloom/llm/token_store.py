@@ -42,19 +42,18 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
     return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(44)
 
 
-def compress(ids: np.ndarray, vocabulary: int, least: int = 8, most_rules: int = 16_000,
-             least_gain: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
-    """Replace pairs that occur ``least`` times or more by new symbols, again and again.
+def compress(ids: np.ndarray, vocabulary: int, least: int = 8, small_gain: float = 0.03) -> tuple[np.ndarray, np.ndarray]:
+    """Replace pairs that occur ``least`` times or more by new symbols, again and again, until no such pair is left.
 
     Returns the symbols and the rules; rule r is symbol ``vocabulary + r``.
     A pass replaces the more frequent half of such pairs together, so that the
-    number of passes grows slowly with the number of rules.  It ends when no
-    such pair is left, ``most_rules`` are made, or a pass has shortened the
-    sequence by less than the share ``least_gain``.
+    number of passes grows slowly with the number of rules; once passes shorten the
+    sequence by less than the share ``small_gain``, it replaces all of them.
     """
     symbols, rules = ids.astype(np.int64), np.empty((0, 2), np.int64)
     before = len(symbols) * 2
-    while len(symbols) > 1 and len(rules) < most_rules and len(symbols) < before * (1 - least_gain):
+    while len(symbols) > 1:
+        all_pairs = len(symbols) > before * (1 - small_gain)
         before = len(symbols)
         pairs = (symbols[:-1] << 32) | symbols[1:]
         ordered = np.sort(pairs)
@@ -64,7 +63,7 @@ def compress(ids: np.ndarray, vocabulary: int, least: int = 8, most_rules: int =
         if not len(often):
             break
         by_count = often[np.argsort(-counts[often], kind="stable")]
-        chosen = np.sort(ordered[starts[by_count[:min(most_rules - len(rules), max(64, len(by_count) // 2))]]])
+        chosen = np.sort(ordered[starts[by_count[:len(by_count) if all_pairs else max(64, len(by_count) // 2)]]])
         # A small table of hashes spares most other pairs the search.
         likely = np.zeros(1 << 20, bool)
         likely[_slot(chosen)] = True
