@@ -10,11 +10,11 @@ highest posterior wins.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from safetyloom.llm.pieces import PieceMemo, byte_balanced, with_columns
 
 #: Result for texts without any letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: ASCII characters that are no letters separate words; others stay.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -87,29 +87,37 @@ def fit(labelled: DataFrame, model: bytes, text: str = "text", lang: str = "lang
     """Learn piece probabilities per language from at most ``most_documents`` labelled texts.
 
     The sample is the texts of lowest hash, so it does not depend on order or
-    partitioning.  Rows without text or language are ignored; texts over
-    100,000 characters are left out of the sample.  The words of the sample are
-    counted per language in Spark, and one expectation step over their
+    partitioning.  Rows without text or language are ignored.  Whole texts count, whatever their length:
+    their words are counted per language in Spark, where one expectation step over their
     segmentations turns the counts into expected piece uses.
     """
-    sample = (labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.length(text) <= 100_000))
+    sample = (labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
               .select(F.col(text).alias("text"), F.col(lang).alias("lang"))
               .orderBy(F.xxhash64("text"), "lang").limit(most_documents))
+    languages = sorted(r["lang"] for r in sample.select("lang").distinct().collect())
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [(w.decode("utf-8"), lang) for t, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist())
-                     for w in letters_of(t)]
-            yield pa.RecordBatch.from_pydict({"word": pa.array([w for w, _ in pairs], pa.string()),
-                                              "lang": pa.array([x for _, x in pairs], pa.string())})
-
-    counted = (sample.mapInArrow(count, "word string, lang string").groupBy("word", "lang").count()
-               .orderBy("word", "lang").toPandas())
-    languages = sorted(counted["lang"].unique())
-    table = counted.pivot(index="word", columns="lang", values="count").fillna(0.0).reindex(columns=languages)
-    vocabulary = lattice.load_vocabulary(model)
-    expected = lattice.expected_counts(vocabulary, vocabulary.prior()[:, None], list(table.index),
-                                       table.to_numpy(np.float64).reshape(len(table), len(languages)))
+            for t, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+                words = [w.decode("utf-8") for w in letters_of(t)]
+                yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string()), "lang": pa.array([lang] * len(words), pa.string())})
+
+    def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = lattice.load_vocabulary(shared.value)
+        total = np.zeros((vocabulary.size + 1, len(languages)))
+        for batch in batches:
+            counts = np.zeros((len(batch), len(languages)))
+            counts[np.arange(len(batch)), [languages.index(x) for x in batch["lang"].to_pylist()]] = batch["count"].to_numpy()
+            total += lattice.expected_counts(vocabulary, vocabulary.prior()[:, None], batch["word"].to_pylist(), counts)
+        pieces, columns = np.nonzero(total)
+        yield pa.RecordBatch.from_pydict({"piece": pa.array(pieces), "language": pa.array(columns), "uses": pa.array(total[pieces, columns])})
+
+    counted = sample.mapInArrow(split, "word string, lang string").groupBy("word", "lang").count()
+    expected = np.zeros((lattice.load_vocabulary(model).size + 1, len(languages)))
+    for row in counted.mapInArrow(uses, "piece long, language long, uses double").groupBy("piece", "language").agg(
+            F.sum("uses").alias("uses")).collect():
+        expected[row["piece"], row["language"]] = row["uses"]
     return LanguageModel(model, languages, lattice.estimate(expected))
 
 
