@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safetyloom.llm.columns import schema_with
@@ -99,14 +99,24 @@ class AttentionScorer:
         return np.concatenate(out) if out else np.empty(0)
 
 
+def _excerpt(text: Column, longest: int) -> Column:
+    """``text``, or passages of it chosen by hash if it is longer than ``longest`` characters."""
+    starts = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / PASSAGE_BYTES)), lambda i: F.struct(F.xxhash64(i).alias("hash"), i.alias("at")))
+    chosen = F.slice(F.array_sort(starts), 1, longest // PASSAGE_BYTES)
+    return F.when(F.length(text) <= longest, text).otherwise(F.array_join(F.transform(
+        chosen, lambda passage: F.substring(text, (passage["at"] * PASSAGE_BYTES + 1).cast("int"), F.lit(PASSAGE_BYTES))), ""))
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", most_documents: int = 3_000,
         longest: int = 50_000, epochs: int = 12, seed: int = 11) -> AttentionScorer:
-    """Train on at most ``most_documents`` labelled texts of at most ``longest`` characters, those of lowest hash.
+    """Train on at most ``most_documents`` labelled texts, those of lowest hash.
+
+    A text of more than ``longest`` characters takes part with as many, in passages from all over it.
 
     Rows without a label are ignored; a null text counts as empty.  Without any row the scorer is untrained.
     """
     sample = (labelled.filter(F.col(label).isNotNull()).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-              .filter(F.length("text") <= longest).orderBy(F.xxhash64("text"), "label").limit(most_documents).toPandas())
+              .orderBy(F.xxhash64("text"), "label").limit(most_documents).withColumn("text", _excerpt(F.col("text"), longest)).toPandas())
     scorer = AttentionScorer.fresh(BUCKETS + 1, 24, 12, seed)
     if sample.empty:
         return scorer
