@@ -87,6 +87,7 @@ class TestItems:
             owners.append(np.full(len(hashes), len(self.items)))
             offsets.append(np.arange(len(hashes)))
             self.items.append((item_id, ids))
+        self.sizes = np.array([len(ids) for _, ids in self.items])
         joined = np.concatenate(seeds) if seeds else np.empty(0, np.uint64)
         order = np.argsort(joined, kind="stable")
         self.seeds = joined[order]
@@ -104,21 +105,28 @@ class TestItems:
         seeded = np.flatnonzero(self.seeds[np.minimum(first, len(self.seeds) - 1)] == hashes)
         if not len(seeded):
             return []
-        shared = np.isin(self.seeds, hashes[seeded])
+        # The places of the shared seeds, item by item; an item reads only its own.
+        shared, starts = np.unique(hashes[seeded], return_index=True)
+        starts = first[seeded[starts]]
+        sizes = np.searchsorted(self.seeds, shared, "right") - starts
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        at = at[np.argsort(self.owners[at], kind="stable")]
+        owners, begins, counts = np.unique(self.owners[at], return_index=True, return_counts=True)
         found = []
-        for owner in np.unique(self.owners[shared]):
-            item_id, item = self.items[owner]
+        # Too few seeds cannot cover enough words, wherever they lie.
+        for k in np.flatnonzero(counts * self.shortest >= least_cover * self.sizes[owners]).tolist():
+            item_id, item = self.items[owners[k]]
+            own = at[begins[k]:begins[k] + counts[k]]
             # Tiles lie within words covered by shared seeds, so too few of those rule the item out.
             reach = np.zeros(len(item) + 1, np.int64)
-            starts = self.offsets[shared & (self.owners == owner)]
-            np.add.at(reach, starts, 1)
-            np.add.at(reach, starts + self.shortest, -1)
+            np.add.at(reach, self.offsets[own], 1)
+            np.add.at(reach, self.offsets[own] + self.shortest, -1)
             if (np.cumsum(reach)[:-1] > 0).sum() < least_cover * len(item):
                 continue
-            own = np.isin(hashes[seeded], self.seeds[shared & (self.owners == owner)])
+            own = np.isin(hashes[seeded], self.seeds[own])
             near = np.zeros(len(ids), bool)
-            for k in range(self.shortest):
-                near[seeded[own] + k] = True
+            for step in range(self.shortest):
+                near[seeded[own] + step] = True
             # Other words of the document are dropped, with a gap between what was apart.
             gaps = near | np.concatenate(([False], near[:-1]))
             part = np.where(near, ids, 0)[gaps]
