@@ -90,3 +90,15 @@ def test_word_scores_equal_plain_counts(spark):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(ws), sum(counts[w] > 0 for w in ws), total)
         assert math.isclose(r["base_score"], sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in ws), rel_tol=1e-9)
         assert r["score"] < 0
+
+
+def test_long_texts_are_learned_from(spark):
+    # Made-up texts of over 100,000 characters.
+    english, german = "the river and the bank of the old mill " * 4000, "der fluss und das ufer der alten mühle " * 4000
+    labelled = documents(spark, [english, german]).withColumn("lang", F.when(F.col("doc_id") == 0, "en").otherwise("de"))
+    model = language_id.fit(labelled, language_id.vocabulary_file())
+    found = language_id.identify(documents(spark, ["das ufer", "the mill", "½ ²"]), model).orderBy("doc_id").collect()
+    assert [r["lang_pred"] for r in found] == ["de", "en", "und"]
+    rated = documents(spark, [english, german] * 20).withColumn("label", (F.col("doc_id") % 2).cast("int"))
+    scores = passage_quality.fit(rated, epochs=40).score([english, german])
+    assert scores[0] < 0.5 < scores[1]
