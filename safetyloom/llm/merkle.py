@@ -7,7 +7,7 @@ before each of its children is kept.  To see what root a changed row leads to, f
 goes on from that state with the changed digest and the siblings to its right;
 those to its left are never hashed again.
 
-Spark deals the leaves out in blocks of neighbours (65,536 by default), each the foot of one subtree, and repeats this with the blocks' roots until one is left per group.
+Spark deals the leaves out in blocks of neighbours (4,096 by default), each the foot of one subtree, and repeats this with the blocks' roots until one is left per group.
 """
 
 from __future__ import annotations
@@ -177,7 +177,7 @@ class Tree:
 
 
 def verify_rows(rows: DataFrame, group: str, order: str, digest: str = "digest", current: str = "current",
-                levels: int = 4) -> DataFrame:
+                levels: int = 3) -> DataFrame:
     """Checks the present state of every row of a dataset against the root of its manifest.
 
     ``digest`` is a row's ``row_digest`` when the manifest was made, and
