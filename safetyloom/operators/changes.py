@@ -116,3 +116,29 @@ def state_at(history: DataFrame, at: str | None) -> DataFrame:
         t = _ts(at)
         hit = (F.col("valid_from") <= t) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
     return history.filter(hit).select("patient_id", *ATTRIBUTES, "valid_from")
+
+
+def audit_demographics(events: DataFrame, history: DataFrame) -> DataFrame:
+    """Each event with the patient's demographics at midnight (UTC) of its day, and whether they have changed since.
+
+    A version that covers no midnight can never be asked for.  The others become
+    half-open spans of days, so that a patient has at most one for each calendar
+    day, however often the demographics change.
+    """
+    def first_midnight(time: str) -> Column:
+        micros, day = f"unix_micros({time})", 86_400_000_000
+        return F.expr(f"CAST(({micros} + pmod(-{micros}, {day})) DIV {day} AS INT)")
+
+    version = F.struct(*ATTRIBUTES)
+    spans = history.select("patient_id", first_midnight("valid_from").alias("day"), F.struct(
+        first_midnight("valid_to").alias("until"), version.alias("version")).alias("opened")).filter("opened.until IS NULL OR day < opened.until")
+    days = events.select("patient_id", F.unix_date("event_date").alias("day"), F.lit(True).alias("asked")).distinct()
+    placed = spans.unionByName(days, True).withColumn(
+        "open", F.expr("last(opened, true) OVER (PARTITION BY patient_id ORDER BY day)")).filter("asked")
+    valid = placed.filter("open.until IS NULL OR day < open.until").select(
+        "patient_id", F.date_from_unix_date("day").alias("event_date"), F.col("open.version").alias("version"))
+    current = history.filter("is_current").select("patient_id", version.alias("current"))
+    status = (F.when(F.col("version").isNull(), "unknown").when(F.col("current").isNull(), "removed")
+              .when(F.col("version").eqNullSafe(F.col("current")), "unchanged").otherwise("changed"))
+    return events.join(valid, ["patient_id", "event_date"], "left").join(current, "patient_id", "left").select(
+        "event_id", "patient_id", "event_date", *[F.col(f"version.{a}").alias(a) for a in ATTRIBUTES], status.alias("status"))

@@ -39,11 +39,15 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("payload", S)),
     "safety_documents": _schema(("doc_id", S), ("doc_type", S), ("drug_id", S), ("title", S),
                                 ("text", S), ("created_date", S)),
+    "observations": _schema(("observation_id", T.LongType()), ("study_id", S), ("site_id", S), ("patient_id", S),
+                            ("visit_date", S), ("measure", S), ("value", D), ("recorded_at", TS)),
+    "observation_corrections": _schema(("correction_id", T.LongType()), ("observation_id", T.LongType()), ("op", S),
+                                       ("corrected_at", TS), ("site_id", S), ("visit_date", S), ("value", D)),
     "search_terms": _schema(("term_id", T.LongType()), ("column_name", S), ("term", S), ("asked_at", TS)),
 }
 
-# What the users of the question interface typed is no table of the monitoring service itself.
-RAW_TABLES = [name for name in SCHEMAS if name != "search_terms"]
+# Clinical studies and what the users of the question interface typed are no tables of the monitoring service itself.
+RAW_TABLES = [name for name in SCHEMAS if name not in ("observations", "observation_corrections", "search_terms")]
 
 # Column names of the stored row position added by ``read_table(..., with_position=True)``.
 FILE_COL, ROW_COL = "_file", "_row"

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["patients", "drugs", "drug_classes", "adverse_events", "conditions", "prescriptions",
-          "patient_changes", "vendor_reports", "safety_documents", "search_terms"]
+          "patient_changes", "vendor_reports", "safety_documents", "search_terms",
+          "observations", "observation_corrections"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
