@@ -136,39 +136,13 @@ def demographic_risk(events: DataFrame, clean_patients: DataFrame) -> DataFrame:
 
 
 def severity_correlation(events: DataFrame, clean_patients: DataFrame) -> DataFrame:
-    """Sample Pearson correlation of age, weight and male gender with severity rank.
-
-    Events are reduced to (patient, rank) counts, joined to patients and the
-    moments are summed with those counts as weights.  Features are integers
-    (weight in tenths of a kilogram, which leaves r unchanged), so the sums and
-    the cross terms are exact decimals and r suffers no cancellation error.
-    """
-    per = events.groupBy("patient_id", severity_rank("severity").alias("y")).agg(
-        F.count(F.lit(1)).alias("w"))
-    pts = clean_patients.select(
-        "patient_id",
-        F.col("age").cast("long").alias("age"),
-        F.round(F.col("weight_kg") * 10).cast("long").alias("weight_kg"),
-        F.when(F.col("gender") == "M", 1).when(F.col("gender") == "F", 0).cast("long").alias("gender_male"))
-    j = per.join(pts, "patient_id").filter(F.col("y").isNotNull())
-    long = j.select("w", F.col("y").cast("long").alias("y"), F.expr(
-        "stack(3, 'age', age, 'weight_kg', weight_kg, 'gender_male', gender_male) as (feature, x)"))
-    long = long.filter(F.col("x").isNotNull())
-    dec = "decimal(38,0)"
-    sums = long.groupBy("feature").agg(
-        F.sum("w").cast(dec).alias("n"),
-        F.sum(F.col("w").cast(dec) * F.col("x")).cast(dec).alias("sx"),
-        F.sum(F.col("w").cast(dec) * F.col("y")).cast(dec).alias("sy"),
-        F.sum(F.col("w").cast(dec) * F.col("x") * F.col("x")).cast(dec).alias("sxx"),
-        F.sum(F.col("w").cast(dec) * F.col("y") * F.col("y")).cast(dec).alias("syy"),
-        F.sum(F.col("w").cast(dec) * F.col("x") * F.col("y")).cast(dec).alias("sxy"))
-    n = F.col("n")
-    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
-    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
-    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
-    r = F.when((n >= 2) & (vx > 0) & (vy > 0),
-               cov.cast("double") / F.sqrt(vx.cast("double")) / F.sqrt(vy.cast("double")))
-    return sums.select("feature", n.cast("long").alias("n"), r.alias("pearson_r"))
+    """Sample Pearson correlation of age, weight and male gender with severity rank; null if either never varies."""
+    features = clean_patients.select("patient_id", F.expr(
+        "stack(3, 'age', double(age), 'weight_kg', weight_kg, 'gender_male', double(gender = 'M')) AS (feature, x)")).filter("x IS NOT NULL")
+    ranked = events.select("patient_id", severity_rank("severity").cast("double").alias("y")).filter("y IS NOT NULL")
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    return ranked.join(features, "patient_id").groupBy("feature").agg(
+        F.count("*").alias("n"), F.when(varies, F.corr("x", "y")).alias("pearson_r"))
 
 
 def comorbidity_risk(events: DataFrame, clean_conditions: DataFrame) -> DataFrame:

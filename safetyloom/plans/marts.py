@@ -7,6 +7,8 @@ first and switches the catalog entries only after every write succeeded.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from safetyloom import AS_OF
 from safetyloom.operators import cleaning, quality
 from safetyloom.operators import reports as R
 from safetyloom.plans.inputs import clean_events, raw
-from safetyloom.session import new_run_dir, work_root
+from safetyloom.session import new_run_dir
 from safetyloom.sources.tables import RAW_TABLES, SCHEMAS, load_table, read_table, table_path
 from safetyloom.sources.writer import register_table, write_and_read, write_parquet
 
@@ -148,11 +150,11 @@ def publish_safety_tables(spark: SparkSession, root: str, target: str | None = N
                           database: str = RAW_DATABASE, names: tuple[str, ...] = tuple(RAW_TABLES)) -> DataFrame:
     """Publish every raw table unchanged under ``target`` and the catalog database.
 
-    Each source is read with its declared schema and overwritten at a stable
-    location, so a rerun yields the same tables.  Counts come from the
-    published copies.
+    Each source is read with its declared schema and written to a folder of this
+    run.  The catalog entry moves there after the write, so readers have the
+    earlier copy until then.  Counts come from the published copies.
     """
-    target = (target or f"{work_root(spark)}/published").rstrip("/")
+    target = f"{target.rstrip('/')}/run-{uuid.uuid4().hex[:12]}" if target else new_run_dir(spark, "published")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     rows = []
     for name in names:

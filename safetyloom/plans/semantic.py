@@ -15,16 +15,17 @@ from safetyloom.operators.spelling import resolve_terms
 from safetyloom.plans import reports
 from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw
 
-DEFAULT_REQUEST = {"measures": ["events", "serious rate", "deaths"], "dimensions": ["class", "country"],
-                   "filters": [("year", "=", 2025)]}
+DEFAULT_REQUEST = {"measures": ["events", "serious rate", "deaths", "prescriptions", "average dose", "treated patients"],
+                   "dimensions": ["class", "country"], "filters": []}
 
 
 def metric_report(spark: SparkSession, root: str, measures: list[str] | None = None,
                   dimensions: list[str] | None = None, filters: list[tuple[str, str, object]] | None = None
                   ) -> DataFrame:
-    """Named measures by named dimensions over cleaned events, joined to drugs and cleaned patients."""
+    """Named measures by named dimensions over cleaned events, prescriptions and conditions, joined to drugs and cleaned patients."""
     req = DEFAULT_REQUEST
-    return SEM.metric_report(clean_events(spark, root), raw(spark, root, "drugs"), clean_patients(spark, root),
+    facts = {"events": clean_events(spark, root), "prescriptions": clean_prescriptions(spark, root), "conditions": clean_conditions(spark, root)}
+    return SEM.metric_report(facts, raw(spark, root, "drugs"), clean_patients(spark, root),
                              measures or req["measures"], dimensions or req["dimensions"],
                              req["filters"] if filters is None else filters)
 

@@ -1,17 +1,20 @@
-"""Independent SQL (DuckDB dialect) for the default metric report: 2025 events, serious rate and deaths by class and country."""
+"""Independent SQL (DuckDB dialect) for the default metric report and for the spelling of search terms."""
 
-from safetyloom.plans.report_sql import _CLEAN_CONDITIONS, _CLEAN_PATIENTS, CLEAN_EVENTS, _ratio
+from safetyloom.plans.report_sql import _CLEAN_CONDITIONS, _CLEAN_PATIENTS, CLEAN_EVENTS, CLEAN_PRESCRIPTIONS, _ratio
 
 METRIC_REPORT = f"""
 WITH {CLEAN_EVENTS}, {_CLEAN_PATIENTS},
+rx AS ({CLEAN_PRESCRIPTIONS}),
 g AS (SELECT d.drug_class, cp.country, count(*) AS n,
              count(*) FILTER (WHERE ae.severity IN ('severe', 'life-threatening')) AS s,
              count(*) FILTER (WHERE ae.outcome = 'fatal') AS f
-      FROM ae JOIN drugs d USING (drug_id) JOIN cp USING (patient_id)
-      WHERE year(ae.event_date) = 2025 GROUP BY ALL)
-SELECT drug_class, country, CAST(n AS BIGINT) AS total_events, {_ratio('s', 'n', 2, 100)} AS serious_event_rate_pct,
-       CAST(f AS BIGINT) AS fatal_event_count
-FROM g"""
+      FROM ae JOIN drugs d USING (drug_id) JOIN cp USING (patient_id) GROUP BY ALL),
+p AS (SELECT d.drug_class, cp.country, count(*) AS rx, avg(dosage_mg) AS dose, count(DISTINCT patient_id) AS treated
+      FROM rx JOIN drugs d USING (drug_id) JOIN cp USING (patient_id) GROUP BY ALL)
+SELECT coalesce(g.drug_class, p.drug_class) AS drug_class, coalesce(g.country, p.country) AS country, coalesce(n, 0) AS total_events,
+       {_ratio('s', 'n', 2, 100)} AS serious_event_rate_pct, coalesce(f, 0) AS fatal_event_count, coalesce(rx, 0) AS total_prescriptions,
+       dose AS avg_dosage_mg, coalesce(treated, 0) AS treated_patient_count
+FROM g FULL JOIN p ON g.drug_class IS NOT DISTINCT FROM p.drug_class AND g.country IS NOT DISTINCT FROM p.country"""
 
 
 # Compares every distinct term with every stored value.

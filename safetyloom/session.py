@@ -2,7 +2,8 @@
 
 Jobs that must write (tables, checkpoints, stream state) put their files under
 the folder the cluster names in ``spark.checkpoint.dir``.  When it is unset the
-session's warehouse folder is used, which on a cluster is shared storage too.
+session's warehouse folder is used, unless executors on other machines could not
+see it.
 """
 
 from __future__ import annotations
@@ -46,6 +47,8 @@ def work_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse.rstrip("/") + "/_safetyloom"
         spark.sparkContext.setCheckpointDir(root + "/_rdd_checkpoints")
     return root.rstrip("/")

@@ -58,3 +58,15 @@ def test_risk_segments_count_each_report_once_per_prescription(spark):
     prescriptions = spark.createDataFrame([("p", "d")] * 3, "patient_id string, drug_id string")
     rows = reports.risk_segment_summary(events, patients, drugs, prescriptions).collect()
     assert [(r["total"], r["severe_count"], r["avg_risk"]) for r in rows] == [(6, 3, 2.5)]
+
+
+def test_published_tables_hold_every_source_row_and_a_broken_one_stops_no_other(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "odd")
+    for _ in range(2):
+        made = marts.publish_safety_tables(spark, root, scratch_dir, "published_for_test", ("patients", "missing", "vendor_reports")).collect()
+        assert [r["table_name"] for r in made if r["error"]] == ["missing"]
+        for row in made:
+            if row["error"] is None:
+                source, copy = spark.read.parquet(f"{root}/{row['table_name']}.parquet"), spark.table(f"published_for_test.{row['table_name']}")
+                assert (row["row_count"], row["column_count"]) == (source.count(), len(source.columns))
+                assert source.exceptAll(copy).isEmpty() and copy.exceptAll(source).isEmpty()

@@ -40,6 +40,21 @@ def test_rollup_equals_direct_count(spark, data_dir):
     assert sorted(map(tuple, by_class.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
 
 
+def test_facts_do_not_multiply_each_other(spark):
+    people = spark.createDataFrame([("p", 40, "M", "US"), ("q", 50, "F", "US"), ("r", 60, "F", "UK")], "patient_id string, age int, gender string, country string")
+    drugs = spark.createDataFrame([("A", "X"), ("B", "X")], "drug_id string, drug_class string")
+    facts = {"events": spark.createDataFrame([("p", "A"), ("p", "A"), ("q", "B")], "patient_id string, drug_id string"),
+             "prescriptions": spark.createDataFrame([("p", "A", 10.0), ("p", "B", 20.0), ("r", "A", 30.0)], "patient_id string, drug_id string, dosage_mg double"),
+             "conditions": spark.createDataFrame([("p", "gout"), ("p", "copd"), ("q", "gout")], "patient_id string, condition_name string")}
+    asked = ["events", "patients", "prescriptions", "average dose", "treated patients", "diagnoses", "diagnosed patients"]
+    got = SEM.metric_report(facts, drugs, people, asked, ["country"])
+    assert sorted(map(tuple, got.collect())) == [("UK", 0, 0, 1, 30.0, 1, 0, 0), ("US", 3, 2, 2, 15.0, 1, 3, 2)]
+    women = SEM.metric_report(facts, drugs, people, ["events", "diagnoses"], ["country"], [("sex", "=", "F")])
+    assert sorted(map(tuple, women.collect())) == [("US", 1, 1)]
+    with pytest.raises(ValueError):
+        SEM.metric_report(facts, drugs, people, ["events", "diagnoses"], ["class"])
+
+
 def test_sql_functions_equal_column_rules(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     semantic.register_sql_surface(spark, root)
