@@ -182,3 +182,12 @@ def test_demographics_at_midnight(spark):
     got = {r["event_id"]: (r["age"], r["status"]) for r in changes.audit_demographics(events, history).collect()}
     assert got == {"p1": (40, "unchanged"), "p2": (41, "changed"), "p3": (40, "unchanged"), "q1": (None, "unknown"), "q2": (50, "removed"),
                    "q3": (None, "unknown"), "r1": (None, "unknown"), "r2": (None, "unknown"), "r3": (None, "unknown")}
+
+
+def test_a_table_can_be_empty_or_lose_all_its_rows(spark, scratch_dir):
+    seen, _, schema = _made_up_study(spark)
+    assert _table(spark, f"{scratch_dir}/none", seen.limit(0)).rows().count() == 0
+    table = _table(spark, f"{scratch_dir}/one", seen.filter("observation_id = 5"))
+    assert table.correct(spark.createDataFrame([(1, 5, "retract", dt.datetime(2025, 5, 1), None, None, None)], schema)) == 1
+    assert table.correct(spark.createDataFrame([(2, 5, "amend", dt.datetime(2025, 5, 2), "T1", None, None)], schema)) == 0
+    assert table.rows().count() == 0
