@@ -39,12 +39,18 @@ def mention_vocabulary(drugs: DataFrame, drug_classes: DataFrame, conditions: Da
             .withColumn("words", F.size(F.split("phrase", " "))))
 
 
+#: Up to this many phrases are sent to every task; more are matched by a shuffle.
+MOST_SENT_PHRASES = 100_000
+
+
 def find_phrases(texts: DataFrame, phrases: DataFrame, key: str = "doc_id", words: str = "words") -> DataFrame:
     """(``key``, ``phrase``, ``mentions``): how often each text has the words of a phrase one after another.
 
     ``words`` is the text and ``phrase`` a phrase as words with one space between
     them.  A phrase is looked up by the word that the fewest phrases share, so
     common words bring up few candidates.  Overlapping mentions all count.
+    The words of the texts are many times larger than their compressed files
+    suggest, so the join is told which side to send.
     """
     known = phrases.select("phrase").filter("phrase <> ''").distinct().select("phrase", F.split("phrase", " ").alias("parts"))
     parts = known.select("phrase", "parts", F.posexplode("parts").alias("at", "word"))
@@ -52,7 +58,8 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, key: str = "doc_id", word
     anchors = parts.join(shared, "word").groupBy("phrase").agg(
         F.min(F.struct("phrases", (-F.length("word")).alias("short"), "at", "word")).alias("anchor"), F.first(F.size("parts")).alias("size"))
     anchors = anchors.select("phrase", "size", "anchor.at", "anchor.word")
-    reach = anchors.agg(F.max("size")).first()[0] or 1
+    longest, count = anchors.agg(F.max("size"), F.count("*")).first()
+    reach = longest or 1
 
     split = texts.select(key, F.split(words, " ").alias("w"))
     around = F.transform(F.sequence(F.lit(0), F.size("w") - 1), lambda i: F.struct(
@@ -61,7 +68,8 @@ def find_phrases(texts: DataFrame, phrases: DataFrame, key: str = "doc_id", word
     placed = split.select(key, F.explode(around).alias("o")).select(key, "o.*")
     start = F.col("before") - F.col("at")
     spelt = F.array_join(F.slice("near", F.greatest(start, F.lit(0)) + 1, F.col("size")), " ")
-    return placed.join(anchors, "word").filter((start >= 0) & (spelt == F.col("phrase"))).groupBy(key, "phrase").agg(
+    sought = anchors.hint("broadcast" if count <= MOST_SENT_PHRASES else "merge")
+    return placed.join(sought, "word").filter((start >= 0) & (spelt == F.col("phrase"))).groupBy(key, "phrase").agg(
         F.count("*").alias("mentions"))
 
 

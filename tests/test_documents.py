@@ -65,6 +65,19 @@ def test_whole_words_only(spark):
     assert got == {("edema", 3), ("x", 1)}
 
 
+@pytest.mark.parametrize("most", [100_000, 1])
+def test_words_of_texts_are_never_sent_whole(spark, tmp_path, monkeypatch, most):
+    from safetyloom.operators import documents as D
+    monkeypatch.setattr(D, "MOST_SENT_PHRASES", most)
+    # Repeated text: the file is tiny, its words are not.
+    spark.range(50).selectExpr("id AS doc_id", "repeat('severe skin rash and fever ', 2000) AS words").write.parquet(str(tmp_path / "texts"))
+    phrases = spark.createDataFrame([("skin rash",), ("fever",)], "phrase string")
+    found = D.find_phrases(spark.read.parquet(str(tmp_path / "texts")), phrases)
+    assert {(r["phrase"], r["mentions"]) for r in found.collect()} == {("skin rash", 2000), ("fever", 2000)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert ("rightHint=(strategy=broadcast)" in plan) == (most > 1) and ("rightHint=(strategy=merge)" in plan) == (most == 1)
+
+
 def test_export_and_inventory(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.01")
     out = str(tmp_path / "docs")
