@@ -30,9 +30,8 @@ def mention_vocabulary(drugs: DataFrame, drug_classes: DataFrame, conditions: Da
                          F.lit("drug").alias("kind"), F.col("drug_id").alias("value"))
     terms = drug_classes.select(F.explode("event_types").alias("term")).select(
         "term", F.lit("event_type").alias("kind"), F.col("term").alias("value"))
-    conds = conditions.filter(F.col("condition_name").isNotNull()).select(
-        F.lower("condition_name").alias("term"), F.lit("condition").alias("kind"),
-        F.lower("condition_name").alias("value"))
+    names_of = conditions.filter(F.col("condition_name").isNotNull()).select(F.lower("condition_name").alias("term")).distinct()
+    conds = names_of.select("term", F.lit("condition").alias("kind"), F.col("term").alias("value"))
     vocab = names.unionByName(terms).unionByName(conds).select(
         normalise_words("term").alias("phrase"), "kind", "value")
     return (vocab.filter(F.col("phrase") != "").distinct()
