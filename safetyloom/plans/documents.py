@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from safetyloom.operators import documents as D
 from safetyloom.operators.narratives import case_narratives
-from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw
+from safetyloom.plans.inputs import clean_conditions, clean_events, clean_patients, clean_prescriptions, raw, written
 from safetyloom.plans.reports import safety_signals
 from safetyloom.session import new_run_dir
 
@@ -24,9 +24,12 @@ def link_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signal_evidence(spark: SparkSession, root: str) -> DataFrame:
-    """Safety signals with the labels, case reports and studies that mention the reaction."""
-    return D.signal_evidence(safety_signals(spark, root).select("drug_name", "event_type", "is_signal"), raw(spark, root, "drugs"),
-                             raw(spark, root, "safety_documents"))
+    """Safety signals with the labels, case reports and studies that mention the reaction.
+
+    The signals are written once, because the search for their terms reads them several times.
+    """
+    signals = written(spark, safety_signals(spark, root).select("drug_name", "event_type", "is_signal"), "signal_evidence")
+    return D.signal_evidence(signals, raw(spark, root, "drugs"), raw(spark, root, "safety_documents"))
 
 
 def extract_case_reports(spark: SparkSession, root: str) -> DataFrame:

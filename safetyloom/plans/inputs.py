@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from safetyloom import AS_OF
 from safetyloom.operators import cleaning
+from safetyloom.session import new_run_dir
 from safetyloom.sources.tables import read_table
+from safetyloom.sources.writer import write_and_read
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -28,3 +30,8 @@ def clean_conditions(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
 
 def clean_prescriptions(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_prescriptions(read_table(spark, root, "prescriptions", with_position=True))
+
+
+def written(spark: SparkSession, cleaned: DataFrame, job: str) -> DataFrame:
+    """A cleaned table written once to the work folder, for a job that reads it several times and would clean it each time."""
+    return write_and_read(spark, cleaned, f"{new_run_dir(spark, job)}/cleaned")
