@@ -260,9 +260,9 @@ def _practice(spark: SparkSession, rows: int = 200) -> DataFrame:
 def _thresholds(scored: DataFrame, precision: float = 0.99) -> dict[int, float]:
     """For each kind the lowest score from which ``precision`` of the examples are genuine, halfway to the next lower score.
 
-    ``scored`` has ``kind``, ``label`` and score ``p``.  A kind whose examples never reach that precision is left out.
+    ``scored`` has ``kind``, ``label``, ``weight`` and score ``p``.  A kind whose examples never reach that precision is left out.
     """
-    levels = scored.groupBy("kind", F.round("p", 3).alias("p")).agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+    levels = scored.groupBy("kind", F.round("p", 3).alias("p")).agg(F.sum(F.col("label") * F.col("weight")).alias("good"), F.sum("weight").alias("n"))
     found: dict[int, float] = {}
     collected = levels.collect()
     for kind in range(len(KINDS)):
@@ -275,28 +275,39 @@ def _thresholds(scored: DataFrame, precision: float = 0.99) -> dict[int, float]:
     return found
 
 
-def _fit(strict: DataFrame, most_examples: int) -> tuple[PipelineModel, dict[int, float]]:
-    """Boosted trees over practice examples and at most ``most_examples`` strict spans, with the threshold of each kind."""
-    chosen = strict.orderBy(F.xxhash64("text", "start"), "text", "start").limit(most_examples)
+def _lessons(strict: DataFrame) -> DataFrame:
+    """Practice examples and every strict span, counted by their features, with the ``weight`` of each row.
+
+    Examples with equal features teach the same, so the rows grow with the variety of the spans and not with their
+    number.  Strict spans weigh no more in total than the practice examples: these hold all the false ones.
+    """
     columns = ["kind", "text", "before", "after", "label"]
-    both = _practice(strict.sparkSession).union(chosen.withColumn("label", F.lit(1.0)).select(columns))
-    both = materialise(strict.sparkSession, _features(both).withColumn("held", F.abs(F.xxhash64("text")) % 4 == 0), "personal_data_examples")
-    trees = GBTClassifier(maxIter=10, maxDepth=5, seed=7, featuresCol="features", labelCol="label")
+    both = _practice(strict.sparkSession).select(*columns, F.lit(False).alias("strict")).union(
+        strict.withColumn("label", F.lit(1.0)).select(*columns, F.lit(True)))
+    counted = _features(both).groupBy(*_FEATURES, "label", "strict", (F.abs(F.xxhash64("text")) % 4 == 0).alias("held")).agg(F.count("*").alias("n"))
+    counted = materialise(strict.sparkSession, counted, "personal_data_examples")
+    totals = {row["strict"]: row["n"] for row in counted.groupBy("strict").agg(F.sum("n").alias("n")).collect()}
+    share = min(1.0, totals[False] / totals.get(True, 1))
+    return counted.withColumn("weight", F.col("n") * F.when(F.col("strict"), share).otherwise(1.0))
+
+
+def _fit(strict: DataFrame) -> tuple[PipelineModel, dict[int, float]]:
+    """Boosted trees over practice examples and all strict spans, with the threshold of each kind."""
+    both = _lessons(strict)
+    trees = GBTClassifier(maxIter=10, maxDepth=5, seed=7, featuresCol="features", labelCol="label", weightCol="weight")
     model = Pipeline(stages=[VectorAssembler(inputCols=list(_FEATURES), outputCol="features"), trees]).fit(both.filter("NOT held"))
-    scored = model.transform(both.filter("held")).select("kind", "label", vector_to_array("probability")[1].alias("p"))
+    scored = model.transform(both.filter("held")).select("kind", "label", "weight", vector_to_array("probability")[1].alias("p"))
     return model, _thresholds(scored)
 
 
-def find_personal_data(documents: DataFrame, text: str = "text", with_text: bool = True,
-                       most_examples: int = 5_000) -> DataFrame:
+def find_personal_data(documents: DataFrame, text: str = "text", with_text: bool = True) -> DataFrame:
     """``documents`` with ``strict_spans`` and ``spans``: arrays of (kind number in ``KINDS``, start, end).
 
     Positions count characters, end exclusive; spans are ordered by kind, then
     start.  ``spans`` holds the strict ones and the accepted proposals.  Null
     and empty texts have none.  ``with_text=False`` leaves the text out of the
-    result.  The trees learn from practice examples and at most
-    ``most_examples`` strict spans, those of lowest hash.  Columns of those
-    names are replaced.
+    result.  The trees learn from practice examples and all strict spans.
+    Columns of those names are replaced.
     """
     spark = documents.sparkSession
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -308,7 +319,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", with_text: bool
     staged = (strict.withColumn("_strict", F.concat(*good)).withColumn("_proposed", F.concat(*more))
               .drop(*[f"_{k}" for k in KINDS]))
     staged = materialise(spark, staged if with_text else staged.drop(text), "personal_data")
-    model, thresholds = _fit(staged.select(F.inline("_strict")), most_examples)
+    model, thresholds = _fit(staged.select(F.inline("_strict")))
     place = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     result = staged.withColumn("strict_spans", F.transform("_strict", place))
     least = reduce(lambda rest, k: F.when(F.col("kind") == k, thresholds[k]).otherwise(rest), thresholds, F.lit(2.0))

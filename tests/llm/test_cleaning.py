@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from safetyloom.llm import decontamination, line_cleaning, personal_data
@@ -133,3 +134,12 @@ def test_items_with_one_opening_cost_no_more_than_others():
     assert items.leaked_into(opening + "is true", 0.5) == []
     assert [leak[0] for leak in items.leaked_into(opening + " ".join(f"w7x{k}" for k in range(12)), 0.5)] == [7]
     assert time.perf_counter() - began < 1
+
+
+def test_personal_data_learns_from_every_strict_span(spark):
+    # Made-up addresses, more than the practice examples.
+    spans = spark.range(40_000).selectExpr("0 AS kind", "concat('user', id, '@example.org') AS text", "'mail ' AS before", "' ' AS after")
+    lessons = personal_data._lessons(spans).groupBy("strict").agg({"n": "sum", "weight": "sum", "*": "count"}).collect()
+    known = {row["strict"]: row for row in lessons}
+    assert known[True]["sum(n)"] == 40_000 and known[True]["count(1)"] < 100
+    assert known[True]["sum(weight)"] == pytest.approx(known[False]["sum(n)"]) == known[False]["sum(weight)"]
