@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from safetyloom import AS_OF
 from safetyloom.functions.dates import strict_date
 from safetyloom.functions.text import normalise_term
-from safetyloom.operators.dedupe import keep_first
+from safetyloom.operators.dedupe import keep_first, resolve_repeats, split_repeated
 from safetyloom.sources.tables import FILE_COL, ROW_COL
 from safetyloom.vocab import COUNTRIES, COUNTRY_ALIASES, GENDER_ALIASES, GENDERS
 
@@ -75,14 +75,14 @@ def split_adverse_events(raw: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame,
     """
     tagged = tag_adverse_events(raw, as_of)
     pos = _position_cols(raw)
-    valid = tagged.filter(F.col("failed_rule").isNull())
-    winners = keep_first(valid.drop("failed_rule"), ["event_id"], EVENT_WINNER_ORDER + pos)
-    clean = winners.select(*[F.col("event_day").alias("event_date") if c == "event_date" else F.col(c)
+    single, repeated = split_repeated(tagged.filter(F.col("failed_rule").isNull()), ["event_id"])
+    winners = keep_first(repeated.drop("failed_rule"), ["event_id"], EVENT_WINNER_ORDER + pos)
+    clean = single.drop("failed_rule").unionByName(winners).select(*[F.col("event_day").alias("event_date") if c == "event_date" else F.col(c)
                              for c in EVENT_COLUMNS])
     rejected = tagged.filter(F.col("failed_rule").isNotNull())
     if pos:
-        losers = (valid.join(winners.select(*pos), pos, "left_anti")
-                       .withColumn("failed_rule", F.lit(DUPLICATE_RULE)))
+        losers = (repeated.join(winners.select(*pos), pos, "left_anti")
+                          .withColumn("failed_rule", F.lit(DUPLICATE_RULE)))
         rejected = rejected.unionByName(losers)
     quarantine = rejected.select(*EVENT_COLUMNS, "failed_rule")
     return clean, quarantine
@@ -169,7 +169,7 @@ def tag_prescriptions(raw: DataFrame) -> DataFrame:
 
 def _first_valid(tagged: DataFrame, key: str) -> DataFrame:
     valid = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule")
-    return keep_first(valid, [key], _stored_order(tagged))
+    return resolve_repeats(valid, [key], _stored_order(tagged))
 
 
 def dropped_rows(tagged: DataFrame, key: str) -> DataFrame:
@@ -179,10 +179,10 @@ def dropped_rows(tagged: DataFrame, key: str) -> DataFrame:
     one.  Only keys and positions are shuffled to find the row that was kept.
     """
     pos = _stored_order(tagged)
-    kept = _first_valid(tagged.select(key, *pos, "failed_rule"), key).select(*pos)
-    repeated = (tagged.filter(F.col("failed_rule").isNull()).join(kept, pos, "left_anti")
-                      .withColumn("failed_rule", F.lit(DUPLICATE_RULE)))
-    return tagged.filter(F.col("failed_rule").isNotNull()).unionByName(repeated).drop(*pos)
+    _, repeated = split_repeated(tagged.filter(F.col("failed_rule").isNull()), [key])
+    kept = keep_first(repeated.select(key, *pos), [key], pos).select(*pos)
+    later = repeated.join(kept, pos, "left_anti").withColumn("failed_rule", F.lit(DUPLICATE_RULE))
+    return tagged.filter(F.col("failed_rule").isNotNull()).unionByName(later).drop(*pos)
 
 
 def clean_conditions(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:

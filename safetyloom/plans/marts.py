@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,18 +28,13 @@ RAW_DATABASE = "safety_raw"
 def clean_adverse_events(spark: SparkSession, root: str, as_of: str = AS_OF, out: str | None = None) -> DataFrame:
     """Write the cleaned event table and its quarantine; return the cleaned table.
 
-    Kept plus quarantined rows equal the input rows.  The judged rows are kept
-    in memory (spilling to disk) while both outputs are written from them.
+    Kept plus quarantined rows equal the input rows.
     """
     out = out or new_run_dir(spark, "clean_adverse_events")
     raw_events = read_table(spark, root, "adverse_events", with_position=True)
     clean, quarantine = cleaning.split_adverse_events(raw_events, as_of)
-    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_parquet(clean, f"{out}/adverse_events_cleaned")
-        write_parquet(quarantine, f"{out}/adverse_events_quarantine")
-    finally:
-        clean.unpersist()
+    write_parquet(clean, f"{out}/adverse_events_cleaned")
+    write_parquet(quarantine, f"{out}/adverse_events_quarantine")
     return spark.read.parquet(f"{out}/adverse_events_cleaned")
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from safetyloom import AS_OF
 from safetyloom.functions.rules import is_fatal, is_serious
 from safetyloom.operators.cleaning import EVENT_COLUMNS, EVENT_WINNER_ORDER, tag_adverse_events
-from safetyloom.operators.dedupe import keep_first
+from safetyloom.operators.dedupe import resolve_repeats
 from safetyloom.sources.tables import FILE_COL
 from safetyloom.streaming.batches import BatchTables, present, winners
 from safetyloom.streaming.hours import ClosingTime, OperatingHours
@@ -134,7 +134,7 @@ class EventPipeline:
 
     def _winners(self, valid: DataFrame) -> DataFrame:
         """The reports of a batch that win their event_id, also against earlier batches, with what they replace."""
-        fresh = keep_first(valid.withColumn("event_date", F.col("event_day")).select(*EVENT_COLUMNS), ["event_id"], _ORDER)
+        fresh = resolve_repeats(valid.withColumn("event_date", F.col("event_day")).select(*EVENT_COLUMNS), ["event_id"], _ORDER)
         return winners(fresh, self.silver(), "event_id", _ORDER, _REPLACED)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
