@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from safetyloom.functions.rules import is_fatal, is_serious
-from safetyloom.operators.severity_model import latest_prescription, prior_conditions
+from safetyloom.operators.severity_model import with_latest_prescription, with_prior_conditions
 
 #: Days to onset up to which a reaction is acute.
 ACUTE_DAYS = 14
@@ -61,15 +61,15 @@ def case_narratives(events: DataFrame, patients: DataFrame, drugs: DataFrame, dr
                     conditions: DataFrame) -> DataFrame:
     """A case report for every serious or fatal event, from what the tables hold on the patient; what they lack is ``unknown``."""
     grave = events.filter(is_serious() | is_fatal())
+    known = with_prior_conditions(with_latest_prescription(grave, prescriptions), conditions)
     expected = drugs.join(drug_classes, "drug_class").select("drug_id", "event_types")
     taken = F.filter(F.coalesce("taken", F.array().cast("array<struct<drug_id:string,drug_name:string>>")),
                      lambda drug: ~drug["drug_id"].eqNullSafe(F.col("drug_id")))
-    facts = (grave.join(patients.select("patient_id", "age", "gender", "country"), "patient_id", "left")
-             .join(expected, "drug_id", "left").join(latest_prescription(grave, prescriptions), ["patient_id", "drug_id", "event_date"], "left")
-             .join(prior_conditions(grave, conditions), ["patient_id", "event_date"], "left")
+    facts = (known.join(patients.select("patient_id", "age", "gender", "country"), "patient_id", "left")
+             .join(expected, "drug_id", "left")
              .join(co_medication(grave, prescriptions), ["patient_id", "event_date"], "left")
              .withColumns({"onset": F.when(F.col("days_to_onset") <= ACUTE_DAYS, "acute").otherwise("gradual"),
-                           "medical_history": F.coalesce("names", F.array().cast("array<string>")),
+                           "medical_history": F.col("conditions"),
                            "co_medication": F.array_sort(F.array_distinct(F.transform(taken, lambda drug: drug["drug_name"]))),
                            "class_effect": F.coalesce(F.array_contains("event_types", F.col("event_type")), F.lit(False))}))
     text = F.concat_ws("\n", *[part for heading, lines in _sections().items() for part in (F.lit(heading), *lines)])
