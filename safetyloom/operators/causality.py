@@ -27,10 +27,13 @@ def possible_causes(reactions: DataFrame, prescriptions: DataFrame, effects: Dat
     """The drugs (``causes``) known for a reaction that the patient took on its day; none where there is no row.
 
     ``reactions`` has ``patient_id``, ``event_type`` and ``event_date``.  Each meets only
-    the few drugs known for it, and then the patient's spans of those drugs.
+    the drugs that its patient ever took and that are known for it, and then the
+    patient's spans of those drugs.
     """
     keys = ["patient_id", "event_type", "event_date"]
-    suspects = reactions.select(keys).distinct().join(effects, "event_type")
+    ever = prescriptions.groupBy("patient_id").agg(F.collect_set("drug_id").alias("drugs"))
+    suspects = reactions.select(keys).distinct().join(ever, "patient_id").select(*keys, F.explode("drugs").alias("drug_id"))
+    suspects = suspects.join(effects, ["event_type", "drug_id"])
     taken = suspects.join(treatment_spans(prescriptions), ["patient_id", "drug_id"]).filter("event_date BETWEEN since AND until")
     return taken.groupBy(keys).agg(F.array_sort(F.collect_set("drug_id")).alias("causes"))
 
