@@ -11,9 +11,9 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def strict_date(col: Column | str) -> Column:
     """A ``yyyy-MM-dd`` string as DATE; null unless it is exactly that form and a real calendar day.
 
-    ``try_to_date`` returns null instead of raising under ANSI mode, and the
-    pattern check rejects forms Spark's cast would otherwise accept (``2024-3-5``,
-    ``2024``, trailing time parts).
+    The pattern check rejects forms that a cast would accept (``2024-3-5``, ``2024``,
+    trailing time parts), and the length check a line break at the end.  The cast
+    then costs far less than parsing by a date format.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when((F.length(c) == 10) & c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
