@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from safetyloom.operators.dedupe import keep_first, resolve_repeats, split_repeated
+from safetyloom.operators.dedupe import keep_first, repeated_codes, resolve_repeats, split_repeated
 
 ROWS = [("a", 2, "x"), ("a", 1, "y"), ("b", 5, None), ("c", 3, "z"), (None, 4, "p"), (None, 2, "q"), ("c", 3, "z")]
 
@@ -20,6 +20,11 @@ def test_single_keys_are_set_apart(table):
     assert sorted(map(str, repeated.collect())) == sorted(str(r) for r in table.collect() if r["id"] != "b")
 
 
+def test_keys_are_dealt_out_before_they_are_counted(table):
+    plan = repeated_codes(table, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("HashAggregate")
+
+
 def test_every_row_is_compared_when_too_many_keys_repeat(table):
     single, repeated = split_repeated(table, ["id"], most=2)
     assert single.count() == 0 and repeated.count() == len(ROWS)
