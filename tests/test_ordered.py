@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from safetyloom.operators.ordered import with_neighbours
-from safetyloom.operators.severity_model import latest_prescription
+from safetyloom.operators.severity_model import latest_prescription, with_latest_prescription, with_prior_conditions
 
 
 @pytest.mark.parametrize("step", [-1, 1])
@@ -64,3 +64,20 @@ def test_latest_prescription_matches_one_window_per_pair(spark):
     rows = sorted(map(tuple, got.collect()), key=repr)
     assert rows == sorted(map(tuple, want.collect()), key=repr)
     assert any(r[3] is None for r in rows) and any(r[3] is not None for r in rows)
+
+
+def test_events_are_dealt_out_once_for_all_look_ups(spark):
+    # Made-up rows for the test; the plan is read, not run.
+    events = spark.createDataFrame([("E1", "P1", "D1", dt.date(2024, 5, 1))], "event_id string, patient_id string, drug_id string, event_date date")
+    rx = spark.createDataFrame([("P1", "D1", dt.date(2024, 1, 1), "R1", 5.0, "daily")],
+                               "patient_id string, drug_id string, start_date date, rx_id string, dosage_mg double, frequency string")
+    ill = spark.createDataFrame([("P1", "asthma", dt.date(2024, 1, 1))], "patient_id string, condition_name string, diagnosis_date date")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = with_prior_conditions(with_latest_prescription(events, rx), ill)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert [tuple(r) for r in found.collect()] == [("E1", "P1", "D1", dt.date(2024, 5, 1), 5.0, "daily", ["asthma"])]
