@@ -45,7 +45,9 @@ def interaction_alerts(prescriptions: DataFrame, events: DataFrame, drugs: DataF
     steps = steps.join(members, "drug_id").select(*line, "step.day", on(0, F.col("step.by")).alias("a"), on(1, F.col("step.by")).alias("b"))
     seen = events.join(members, "drug_id").select(*line, F.col("event_date").alias("day"), F.lit(1).alias("events"),
                                                   is_serious().cast("int").alias("serious"))
-    days = steps.unionByName(seen, True).groupBy(*line, "day").agg(
+    # Few of these rows share a day, so they are dealt out before they are added up: each task then holds only its share of the days.
+    parts = int(prescriptions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = steps.unionByName(seen, True).repartition(parts, *line, "day").groupBy(*line, "day").agg(
         *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("a", "b", "events", "serious")])
     over = "OVER (PARTITION BY patient_id, class_a, class_b ORDER BY day)"
     states = days.select("*", *[F.expr(f"sum({c}) {over}").alias(f"active_{c}") for c in "ab"], F.expr(f"lead(day) {over}").alias("next"))

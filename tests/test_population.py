@@ -68,3 +68,11 @@ def test_odds_ratio_of_hand_made_patients(spark):
     assert (row["sample_size"], row["cases"], row["incidence_pct"], row["odds_ratio"]) == (10, 4, 40.0, 4 * 18 / (6 * 2))
     assert row["ci_lower"] == pytest.approx(6 * math.exp(-error)) and row["ci_upper"] == pytest.approx(6 * math.exp(error))
     assert row["significant"] == (6 * math.exp(-error) > 1)
+
+
+def test_days_are_dealt_out_before_they_are_added_up(spark):
+    # Made-up rows for the test; the plan is read, not run.
+    drugs = spark.createDataFrame([("D1", "NSAID"), ("D2", "SSRI")], "drug_id string, drug_class string")
+    found = cohorts.interaction_alerts(_prescriptions(spark, [("P1", "D1", 0, 9)]), _events(spark, [("P1", "D2", 1, "rash", "severe")]), drugs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan[:plan.index("REPARTITION_BY_NUM")] and "partial_sum" not in plan[plan.index("REPARTITION_BY_NUM"):]
