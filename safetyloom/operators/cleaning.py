refresh_safety_marts: search each table for repeated keys once

Symptom: refresh_safety_marts read reports six times and conditions and prescriptions seven times each to write the cleaned and the dropped rows.
Evidence: the profiler on the 0.01 GB tables (quick run): 4,449,125 rows read, 10 MB shuffled. Each use of the few repeated rows scanned the whole table, and two tables were searched for repeated keys twice.
Fix: The repeated rows are written once to the work folder and read from there, and the cleaned and dropped rows share one search. clean_adverse_events writes both sides too and does the same; its reads were not measured.
Effect: at 1 GB of input CPU 1653 -> 1619 s, shuffle 1.10 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.10 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 80 -> 117 MB; at 6 GB of input CPU 6203 -> 5695 s, shuffle 6.58 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 27.80 -> 18.58 GB, longest task 24 -> 38 s, peak JVM execution memory of a task 229 -> 201 MB; with hot keys, at 1 GB of input CPU 1811 -> 1288 s, shuffle 1.10 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 3.06 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 80 -> 117 MB.

@@ -66,16 +66,17 @@ def tag_adverse_events(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
                .withColumn("failed_rule", _first_failed(checks)))
 
 
-def split_adverse_events(raw: DataFrame, as_of: str = AS_OF) -> tuple[DataFrame, DataFrame]:
+def split_adverse_events(raw: DataFrame, as_of: str = AS_OF, both: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cleaned events and the quarantined raw rows with ``failed_rule``.
 
     A valid report that loses the per-event_id contest is quarantined as
     ``duplicate_id``.  Needs the stored row position (``_file``, ``_row``) to
-    tell exact copies apart; without it only the cleaned side is exact.
+    tell exact copies apart; without it only the cleaned side is exact.  With
+    ``both``, for jobs that write both sides, ``raw`` is read less often.
     """
     tagged = tag_adverse_events(raw, as_of)
     pos = _position_cols(raw)
-    single, repeated = split_repeated(tagged.filter(F.col("failed_rule").isNull()), ["event_id"])
+    single, repeated = split_repeated(tagged.filter(F.col("failed_rule").isNull()), ["event_id"], reused=both)
     winners = keep_first(repeated.drop("failed_rule"), ["event_id"], EVENT_WINNER_ORDER + pos)
     clean = single.drop("failed_rule").unionByName(winners).select(*[F.col("event_day").alias("event_date") if c == "event_date" else F.col(c)
                              for c in EVENT_COLUMNS])
@@ -167,41 +168,53 @@ def tag_prescriptions(raw: DataFrame) -> DataFrame:
         ("end_before_start", end >= start)]))
 
 
-def _first_valid(tagged: DataFrame, key: str) -> DataFrame:
-    valid = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule")
-    return resolve_repeats(valid, [key], _stored_order(tagged))
+def split_valid(tagged: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass every rule, as those whose ``key`` occurs once and those whose ``key`` repeats.
+
+    A job that writes both the cleaned table and the dropped rows passes this to both,
+    so that the table is searched for repeated keys only once.
+    """
+    return split_repeated(tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule"), [key], reused=True)
+
+
+def _first_valid(tagged: DataFrame, key: str, valid: tuple[DataFrame, DataFrame] | None) -> DataFrame:
+    passed = tagged.filter(F.col("failed_rule").isNull()).drop("failed_rule")
+    return resolve_repeats(passed, [key], _stored_order(tagged), valid)
 
 
-def dropped_rows(tagged: DataFrame, key: str) -> DataFrame:
+def dropped_rows(tagged: DataFrame, key: str, valid: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The rows that cleaning leaves out, with ``failed_rule``: those that fail a rule and later rows of a repeated ``key``.
 
     Rows are told apart by their stored position, so exact copies count one by
     one.  Only keys and positions are shuffled to find the row that was kept.
+    ``valid`` is the result of ``split_valid`` where it is at hand.
     """
     pos = _stored_order(tagged)
-    _, repeated = split_repeated(tagged.filter(F.col("failed_rule").isNull()), [key])
+    _, repeated = valid or split_valid(tagged, key)
     kept = keep_first(repeated.select(key, *pos), [key], pos).select(*pos)
     later = repeated.join(kept, pos, "left_anti").withColumn("failed_rule", F.lit(DUPLICATE_RULE))
     return tagged.filter(F.col("failed_rule").isNotNull()).unionByName(later).drop(*pos)
 
 
-def clean_conditions(raw: DataFrame, as_of: str = AS_OF) -> DataFrame:
+def clean_conditions(raw: DataFrame, as_of: str = AS_OF, valid: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Valid diagnoses, one row per condition_id (the first in stored row order).
 
     Names are normalised to lower case with underscores; rows with no name or
-    an invalid or future diagnosis date are dropped.
+    an invalid or future diagnosis date are dropped.  ``valid`` is the result of
+    ``split_valid`` where it is at hand.
     """
-    return _first_valid(tag_conditions(raw, as_of), "condition_id").select(
+    return _first_valid(tag_conditions(raw, as_of), "condition_id", valid).select(
         "condition_id", "patient_id", normalise_term("condition_name").alias("condition_name"),
         strict_date("diagnosis_date").alias("diagnosis_date"))
 
 
-def clean_prescriptions(raw: DataFrame) -> DataFrame:
+def clean_prescriptions(raw: DataFrame, valid: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Valid prescriptions, one row per rx_id (the first in stored row order).
 
     Drops null or non-positive doses, invalid dates and an end before the
-    start; an end date in the future is valid.
+    start; an end date in the future is valid.  ``valid`` is the result of
+    ``split_valid`` where it is at hand.
     """
-    return _first_valid(tag_prescriptions(raw), "rx_id").select(
+    return _first_valid(tag_prescriptions(raw), "rx_id", valid).select(
         "rx_id", "patient_id", "drug_id", "drug_name", strict_date("start_date").alias("start_date"),
         strict_date("end_date").alias("end_date"), "dosage_mg", "frequency")

@@ -39,19 +39,22 @@ def repeated_codes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return dealt.groupBy(_CODE).agg(F.count("*").alias("n")).filter("n > 1").select(_CODE)
 
 
-def split_repeated(df: DataFrame, keys: Sequence[str], most: int = MAX_REPEATED) -> tuple[DataFrame, DataFrame]:
+def split_repeated(df: DataFrame, keys: Sequence[str], most: int = MAX_REPEATED, reused: bool = False) -> tuple[DataFrame, DataFrame]:
     """The rows of ``df`` whose ``keys`` occur once, and all rows whose ``keys`` repeat.
 
     Keys are counted by a 64-bit hash, and the hashes that repeat are written to the
     work folder at once.  Two keys with one hash count as repeated, so the second
     part may hold single rows too.  With more than ``most`` repeated keys it holds
-    every row.
+    every row.  For a job that uses the second part several times, ``reused`` writes
+    these few rows as well, so that each use does not read all of ``df`` again.
     """
-    repeated = write_and_read(df.sparkSession, repeated_codes(df, keys), f"{new_run_dir(df.sparkSession, 'repeated_keys')}/codes")
+    run = new_run_dir(df.sparkSession, "repeated_keys")
+    repeated = write_and_read(df.sparkSession, repeated_codes(df, keys), f"{run}/codes")
     if repeated.count() > most:
         return df.filter(F.lit(False)), df
     repeated, code = F.broadcast(repeated), F.xxhash64(*keys)
-    return tuple(df.join(repeated, code == F.col(_CODE), how) for how in ("left_anti", "left_semi"))
+    single, rows = (df.join(repeated, code == F.col(_CODE), how) for how in ("left_anti", "left_semi"))
+    return single, write_and_read(df.sparkSession, rows, f"{run}/rows") if reused else rows
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -68,9 +71,12 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
                             for c in df.columns])
 
 
-def resolve_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows of ``keep_first`` for a large table of which few ``keys`` repeat."""
-    single, repeated = split_repeated(df, keys)
+def resolve_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
+    """The rows of ``keep_first`` for a large table of which few ``keys`` repeat.
+
+    ``parts`` is the result of ``split_repeated`` where it is at hand.
+    """
+    single, repeated = parts or split_repeated(df, keys)
     return single.unionByName(keep_first(repeated, keys, order))
 
 

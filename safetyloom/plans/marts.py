@@ -32,7 +32,7 @@ def clean_adverse_events(spark: SparkSession, root: str, as_of: str = AS_OF, out
     """
     out = out or new_run_dir(spark, "clean_adverse_events")
     raw_events = read_table(spark, root, "adverse_events", with_position=True)
-    clean, quarantine = cleaning.split_adverse_events(raw_events, as_of)
+    clean, quarantine = cleaning.split_adverse_events(raw_events, as_of, both=True)
     write_parquet(clean, f"{out}/adverse_events_cleaned")
     write_parquet(quarantine, f"{out}/adverse_events_quarantine")
     return spark.read.parquet(f"{out}/adverse_events_cleaned")
@@ -179,7 +179,7 @@ def refresh_safety_marts(spark: SparkSession, root: str, as_of: str = AS_OF,
     """
     run = new_run_dir(spark, "refresh_safety_marts")
     events = read_table(spark, root, "adverse_events", with_position=True)
-    clean, quarantine = cleaning.split_adverse_events(events, as_of)
+    clean, quarantine = cleaning.split_adverse_events(events, as_of, both=True)
     write_parquet(clean, f"{run}/adverse_events_cleaned")
     write_parquet(quarantine, f"{run}/adverse_events_quarantine")
     clean_written = spark.read.parquet(f"{run}/adverse_events_cleaned")
@@ -189,13 +189,16 @@ def refresh_safety_marts(spark: SparkSession, root: str, as_of: str = AS_OF,
     write_parquet(cleaning.clean_patients(patients, as_of), f"{run}/patients_cleaned")
 
     conditions = read_table(spark, root, "conditions", with_position=True)
-    write_parquet(cleaning.clean_conditions(conditions, as_of), f"{run}/conditions_cleaned")
-    write_parquet(cleaning.dropped_rows(cleaning.tag_conditions(conditions, as_of), "condition_id"),
-                  f"{run}/conditions_quarantine")
+    tagged = cleaning.tag_conditions(conditions, as_of)
+    valid = cleaning.split_valid(tagged, "condition_id")
+    write_parquet(cleaning.clean_conditions(conditions, as_of, valid), f"{run}/conditions_cleaned")
+    write_parquet(cleaning.dropped_rows(tagged, "condition_id", valid), f"{run}/conditions_quarantine")
 
     rx = read_table(spark, root, "prescriptions", with_position=True)
-    write_parquet(cleaning.clean_prescriptions(rx), f"{run}/prescriptions_cleaned")
-    write_parquet(cleaning.dropped_rows(cleaning.tag_prescriptions(rx), "rx_id"), f"{run}/prescriptions_quarantine")
+    tagged = cleaning.tag_prescriptions(rx)
+    valid = cleaning.split_valid(tagged, "rx_id")
+    write_parquet(cleaning.clean_prescriptions(rx, valid), f"{run}/prescriptions_cleaned")
+    write_parquet(cleaning.dropped_rows(tagged, "rx_id", valid), f"{run}/prescriptions_quarantine")
 
     tables = ["adverse_events_cleaned", "patients_cleaned", "conditions_cleaned", "prescriptions_cleaned",
               "drug_safety_summary"]

@@ -39,6 +39,21 @@ def test_dropped_conditions_name_their_rule(spark):
     assert {r["condition_id"] for r in cleaning.clean_conditions(raw, "2026-03-15").collect()} == {"a", None}
 
 
+def test_both_sides_of_a_cleaned_table_share_one_search_for_repeated_keys(spark, scratch_dir):
+    rows = [("a", "p", "Asthma", "2020-01-01"), ("a", "q", "gout", "2020-01-01"), ("a", "q", "gout", "2020-01-01"), ("b", "p", None, "2020-01-01"),
+            (None, "p", "gout", "2021-01-01"), (None, "r", "gout", "2021-01-01"), ("c", None, "gout", "2021-01-01")]
+    _stored(spark, rows, "condition_id string, patient_id string, condition_name string, diagnosis_date string").write.parquet(f"{scratch_dir}/raw")
+    raw = spark.read.parquet(f"{scratch_dir}/raw")
+    tagged = cleaning.tag_conditions(raw)
+    valid = cleaning.split_valid(tagged, "condition_id")
+    clean, dropped = cleaning.clean_conditions(raw, valid=valid), cleaning.dropped_rows(tagged, "condition_id", valid)
+    assert {(r["condition_id"], r["patient_id"]) for r in clean.collect()} == {("a", "p"), (None, "p"), ("c", None)}
+    assert sorted((r["condition_id"] or "", r["patient_id"], r["failed_rule"]) for r in dropped.collect()) == [
+        ("", "r", "duplicate_id"), ("a", "q", "duplicate_id"), ("a", "q", "duplicate_id"), ("b", "p", "condition_name_missing")]
+    for side in (clean, dropped):  # each reads the table itself once; repeated rows come from their own small copy
+        assert side._jdf.queryExecution().sparkPlan().toString().count(f"{scratch_dir}/raw") == 1
+
+
 def test_dropped_prescriptions_name_their_rule(spark):
     rows = [("a", 5.0, "2025-01-01", "2025-02-01"), ("a", 9.0, "2025-01-01", "2025-02-01"), ("b", None, "2025-01-01", "2025-02-01"),
             ("c", -1.0, "x", "2025-02-01"), ("d", 1.0, "x", "2025-02-01"), ("e", 1.0, "2025-01-01", None),
