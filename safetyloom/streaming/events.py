@@ -27,7 +27,7 @@ from safetyloom.functions.rules import is_fatal, is_serious
 from safetyloom.operators.cleaning import EVENT_COLUMNS, EVENT_WINNER_ORDER, tag_adverse_events
 from safetyloom.operators.dedupe import resolve_repeats
 from safetyloom.sources.tables import FILE_COL
-from safetyloom.streaming.batches import BatchTables, present, winners
+from safetyloom.streaming.batches import REPLACING, BatchTables, present, winners
 from safetyloom.streaming.hours import ClosingTime, OperatingHours
 
 SILVER_COLUMNS = ["event_id", "patient_id", "drug_id", "drug_name", "drug_class", "event_date", "event_type",
@@ -101,7 +101,7 @@ _ORDER = [*EVENT_WINNER_ORDER, "drug_name", "event_date"]
 def changed_figures(accepted: DataFrame, keys: list[str], figures: dict[str, Callable[[], Column]]) -> DataFrame:
     """By how much the silver rows of a batch change ``figures``: new events count up, the ones they replaced down."""
     new = accepted.select(*_REPLACED, F.lit(1).alias("sign"))
-    old = accepted.filter("replaced IS NOT NULL").select(*[F.col(f"replaced.{c}") for c in _REPLACED], F.lit(-1).alias("sign"))
+    old = accepted.filter(REPLACING).select(*[F.col(f"replaced.{c}") for c in _REPLACED], F.lit(-1).alias("sign"))
     both = new.unionByName(old).withColumn("received_day", F.to_date("received_at"))
     return both.groupBy(*keys).agg(*[F.sum(F.coalesce(each().cast("int"), F.lit(0)) * F.col("sign")).cast("long").alias(name)
                                      for name, each in figures.items()])
